@@ -1,0 +1 @@
+SELECT a.range AS doc_a, b.range AS doc_b FROM range(229) a JOIN range(229) b ON a.range < b.range
