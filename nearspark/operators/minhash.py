@@ -33,24 +33,42 @@ def tokens(text: Column | str) -> Column:
     return F.coalesce(F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def shingles_of(text: Column | str, size: int = SHINGLE_SIZE) -> Column:
+def shingles_of_tokens(toks: Column, size: int = SHINGLE_SIZE) -> Column:
     """Every ``size`` consecutive tokens joined by one space.
 
     A text with fewer tokens than ``size`` (but at least one) is one shingle
-    of all its tokens; a text without tokens has none.
+    of all its tokens; a text without tokens has none.  The windows are built
+    by zipping ``size`` shifted slices of the token array, so no lambda reads
+    the token array and the tokenizer runs once per text even after Catalyst
+    inlines it.
     """
-    toks = tokens(text)
     n = F.size(toks)
+    count = n - (size - 1)
+    shifted = [F.slice(toks, k + 1, F.greatest(count, F.lit(1))) for k in range(size)]
     windows = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - (size - 1), F.lit(1))),
-        lambda i: F.array_join(F.slice(toks, i, size), " "),
+        F.arrays_zip(*shifted),
+        lambda z: F.concat_ws(" ", *[z[str(k)] for k in range(size)]),
     )
-    return F.when(n == 0, F.array().cast("array<string>")).otherwise(windows)
+    return (
+        F.when(n == 0, F.array().cast("array<string>"))
+        .when(n < size, F.array(F.array_join(toks, " ")))
+        .otherwise(windows)
+    )
+
+
+def shingle_ids_of_tokens(toks: Column, size: int = SHINGLE_SIZE) -> Column:
+    """Distinct 60-bit shingle ids (first 15 hex digits of the shingle's MD5) of a token array."""
+    return F.array_distinct(F.transform(shingles_of_tokens(toks, size), lambda s: md5_prefix_int(s)))
+
 
+def with_shingle_id_arrays(docs: DataFrame, text_col: str, id_col: str = "doc_id", size: int = SHINGLE_SIZE) -> DataFrame:
+    """``doc_id`` and an array ``ids`` of the document's distinct shingle ids, one row per input row.
 
-def shingle_ids_of(text: Column | str, size: int = SHINGLE_SIZE) -> Column:
-    """Distinct 60-bit shingle ids (first 15 hex digits of the shingle's MD5) of a text."""
-    return F.array_distinct(F.transform(shingles_of(text, size), lambda s: md5_prefix_int(s)))
+    Tokens are materialised in a first projection so each text is scanned by
+    the tokenizer once.
+    """
+    toks = docs.select(F.col(id_col).alias("doc_id"), tokens(text_col).alias("_tokens"))
+    return toks.select("doc_id", shingle_ids_of_tokens(F.col("_tokens"), size).alias("ids"))
 
 
 def shingle_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -58,7 +76,7 @@ def shingle_documents(docs: DataFrame, text_col: str = "text", id_col: str = "do
 
     Expects one row per document; each row is shingled in place.
     """
-    return docs.select(F.col(id_col).alias("doc_id"), F.explode(shingle_ids_of(text_col)).alias("shingle_id"))
+    return with_shingle_id_arrays(docs, text_col, id_col).select("doc_id", F.explode("ids").alias("shingle_id"))
 
 
 def minhash_coefficients(num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAULT_SEED) -> list[tuple[int, int]]:
@@ -75,10 +93,14 @@ def _hash_value(shingle: Column, a: int, b: int) -> Column:
     return (F.lit(a).cast("bigint") * (shingle % MERSENNE_PRIME) + F.lit(b).cast("bigint")) % MERSENNE_PRIME
 
 
+def _hasher(a: int, b: int):
+    return lambda s: _hash_value(s, a, b)
+
+
 def signature_arrays_of(ids: Column, num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAULT_SEED) -> Column:
     """MinHash signature of an array of shingle ids, as an array (null when the array is empty)."""
     coeffs = minhash_coefficients(num_hashes, seed)
-    sig = F.array(*[F.array_min(F.transform(ids, lambda s, a=a, b=b: _hash_value(s, a, b))) for a, b in coeffs])
+    sig = F.array(*[F.array_min(F.transform(ids, _hasher(a, b))) for a, b in coeffs])
     return F.when(F.size(ids) > 0, sig)
 
 
@@ -127,3 +149,27 @@ def band_buckets_of_arrays(arrays: DataFrame, rows_per_band: int, array_col: str
     return arrays.where(F.size(sig) > 0).select("doc_id", F.posexplode(per_band).alias("pos", "bucket")).select(
         "doc_id", (F.col("pos") + 1).cast("bigint").alias("band"), "bucket"
     )
+
+
+def band_keys_of_arrays(arrays: DataFrame, rows_per_band: int, array_col: str = "signature") -> DataFrame:
+    """Method-0 band keys ``(band, doc_id, band_key, n_cells)`` straight from signature arrays.
+
+    Band ``j`` concatenates rows ``(j - 1) * r + 1 .. j * r`` in row order
+    without separator; the same keys as
+    :func:`nearspark.operators.banding.band_keys` on the long table with
+    ``first_row = 1``, without a shuffle.
+    """
+    r = int(rows_per_band)
+    sig = F.col(array_col)
+    n_bands = F.ceil(F.size(sig) / F.lit(r)).cast("int")
+    per_band = F.transform(F.sequence(F.lit(0), n_bands - 1), lambda j: F.slice(sig, j * r + 1, r))
+    return (
+        arrays.where(F.size(sig) > 0)
+        .select("doc_id", F.posexplode(per_band).alias("pos", "cells"))
+        .select(
+            (F.col("pos") + 1).cast("bigint").alias("band"),
+            "doc_id",
+            F.array_join(F.transform("cells", lambda v: v.cast("string")), "").alias("band_key"),
+            F.size("cells").cast("bigint").alias("n_cells"),
+        )
+    )
