@@ -175,9 +175,11 @@ def write_similar_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_similarity_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 229 x 229 similarity matrix as one text line per row."""
+    """The 229 x 229 similarity matrix as one text line per row, written in row order."""
     cells = similarity.similarity_matrix(_matrix(spark, tables_dir), EXACT_JOB_DOCS)
-    return textout.matrix_lines(cells)
+    lines = textout.matrix_lines(cells)
+    textout.write_ordered_lines(lines, scratch_path(spark, "similarity-matrix"), "row_id")
+    return lines
 
 
 def shingle_document_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from nearspark.operators import banding, candidates, components
 from nearspark.plans.tables import load
+from nearspark.session import scratch_path
 from nearspark.sources import signatures as sigsrc
+from nearspark.sources import textout
 
 BANDS = 20
 ROWS_PER_BAND = 5
@@ -45,6 +47,25 @@ def read_signatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cells(spark, tables_dir).select("batch_id", "line_no", "row_id", "doc_id", "signature")
 
 
+def signature_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load signature files into one typed cell table, setting aside files that fail to parse.
+
+    Writes ``<out_dir>/cells`` (every line of every clean file) and
+    ``<out_dir>/rejects`` (each failed file's first bad line number and
+    text), replacing earlier output, so a rerun after a stop yields the same
+    tables with no row twice.  Returns the cell table.
+    """
+    cells = sigsrc.read_signatures(lines, SCOPE).select("batch_id", "line_no", "row_id", "doc_id", "signature")
+    cells.write.mode("overwrite").parquet(f"{out_dir}/cells")
+    sigsrc.signature_rejects(lines, SCOPE).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/cells")
+
+
+def signature_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all signature files into a fresh folder under the checkpoint root."""
+    return signature_ingest(spark, _lines(spark, tables_dir), scratch_path(spark, "signature-ingest"))
+
+
 def signature_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first bad line (number and text) of every signature file that fails to parse."""
     return sigsrc.signature_rejects(_lines(spark, tables_dir), SCOPE)
@@ -117,8 +138,31 @@ def canonical_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidates.canonical_groups(shared).select("batch_id", "band", "bucket", "members")
 
 
+def lsh_candidate_groups(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """The banding job: counted candidate groups of every signature file (method 0, p = 101).
+
+    Writes ``<out_dir>/groups`` (the groups table), ``<out_dir>/lines``
+    (one text file of ``(d1;d2;...,n)`` lines per file) and
+    ``<out_dir>/rejects`` (the first bad line of each file that failed to
+    parse) and returns the groups.
+    """
+    cells = sigsrc.read_signatures(lines, SCOPE)
+    keys = banding.band_keys(banding.assign_bands(cells, ROWS_PER_BAND), SCOPE)
+    buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, scope=SCOPE)
+    groups = candidates.count_groups(candidates.shared_buckets(candidates.bucket_members(buckets, SCOPE)), SCOPE)
+    groups.write.mode("overwrite").parquet(f"{out_dir}/groups")
+    written = spark.read.parquet(f"{out_dir}/groups")
+    textout.write_group_lines(textout.group_lines(written), f"{out_dir}/lines")
+    sigsrc.signature_rejects(lines, SCOPE).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    return written
+
+
 def lsh_candidate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The banding job: counted candidate groups of every signature file (method 0, p = 101)."""
+    """Run the banding job over every signature file into a fresh folder under the checkpoint root."""
+    return lsh_candidate_groups(spark, _lines(spark, tables_dir), scratch_path(spark, "lsh-candidate-groups"))
+
+
+def _groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared = candidates.shared_buckets(_method0_members(spark, tables_dir))
     return candidates.count_groups(shared, SCOPE)
 
@@ -129,19 +173,12 @@ def count_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidates.count_groups(shared, SCOPE)
 
 
-def candidate_lines(groups: DataFrame) -> DataFrame:
-    """Render counted groups as ``(d1;d2;...,n)`` lines."""
-    return groups.select(
-        "batch_id",
-        F.concat(
-            F.lit("("), F.array_join(F.sort_array("doc_ids"), ";"), F.lit(","), F.col("n_buckets").cast("string"), F.lit(")")
-        ).alias("line"),
-    )
-
-
 def write_candidate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The banding job's groups as text lines, one line per group."""
-    return candidate_lines(lsh_candidate_groups_job(spark, tables_dir))
+    """The banding job's groups as text lines, written as one text file per signature file."""
+    lines = textout.group_lines(_groups(spark, tables_dir))
+    out = scratch_path(spark, "candidate-group-lines")
+    textout.write_group_lines(lines, out)
+    return lines
 
 
 def _per_cell_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +242,7 @@ def oversized_buckets_job(spark: SparkSession, tables_dir: str, max_bucket_size:
 
 def candidate_group_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of documents linked by the banding job's groups, per file."""
-    groups = lsh_candidate_groups_job(spark, tables_dir)
+    groups = _groups(spark, tables_dir)
     links = candidates.group_links(groups, SCOPE)
     labels = components.connected_components(links, SCOPE)
     sizes = labels.groupBy("batch_id", "component").agg(F.count(F.lit(1)).alias("n_docs"))
