@@ -88,16 +88,28 @@ def _with_scope(df: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, list[st
     return df.withColumn("_run", F.lit(0)), ["_run"], True
 
 
-def bucket_concat_mod(keys: DataFrame, b: int, r: int, modulus: int | None = None, scope: Sequence[str] = ()) -> DataFrame:
+def bucket_concat_mod(
+    keys: DataFrame,
+    b: int,
+    r: int,
+    modulus: int | None = None,
+    scope: Sequence[str] = (),
+    reject_negative_runs: bool = True,
+) -> DataFrame:
     """Method 0: ``bucket = (band_key as an integer + b) % p`` per (band, document).
 
     The key is folded digit by digit, so keys of any length are exact.  A run
     (scope) holding a negative value has no integer key and yields no rows.
+    Callers whose values are known to be non-negative (MinHash values, or
+    cells read with ``reject_negative``) pass ``reject_negative_runs=False``
+    to skip that check and the second pass over the keys it needs.
     """
     p = bucket_modulus(b, r, modulus)
     df, sc, added = _with_scope(keys, scope)
-    negative_runs = df.where(F.col("band_key").contains("-")).select(*sc).distinct()
-    ok = df.join(negative_runs, sc, "left_anti")
+    ok = df
+    if reject_negative_runs:
+        negative_runs = df.where(F.col("band_key").contains("-")).select(*sc).distinct()
+        ok = df.join(negative_runs, sc, "left_anti")
     out = ok.select(
         *sc,
         "band",
@@ -172,6 +184,7 @@ def assign_buckets(
     modulus: int | None = None,
     seed: int | None = None,
     scope: Sequence[str] = (),
+    reject_negative_runs: bool = True,
 ) -> DataFrame:
     """Bucket a banded table by method id: ``(scope..., band, doc_id, bucket)``.
 
@@ -180,7 +193,7 @@ def assign_buckets(
     """
     chosen = choose_method(method, seed)
     if chosen == 0:
-        return bucket_concat_mod(band_keys(banded, scope), b, r, modulus, scope)
+        return bucket_concat_mod(band_keys(banded, scope), b, r, modulus, scope, reject_negative_runs)
     return bucket_per_cell(banded, chosen, b, r, modulus).select(*scope, "band", "doc_id", "bucket")
 
 

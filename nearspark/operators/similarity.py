@@ -112,7 +112,8 @@ def pair_jaccard(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
 def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
     """Prefix shingles of every document for threshold ``threshold``.
 
-    Returns ``doc_id, shingle_id, n`` (``n`` the size of the set) for the
+    Returns ``doc_id, shingle_id, n, pos`` (``n`` the size of the set,
+    ``pos`` the 1-based rank in the global order) for the
     ``n - ceil(threshold * n) + 1`` rarest shingles of each document, rarest
     by document frequency with ties broken by shingle id.
     """
@@ -128,7 +129,7 @@ def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
         F.row_number().over(ordered).alias("pos"),
     )
     keep = F.col("n") - F.ceil(F.col("n") * F.lit(float(threshold)) - F.lit(_EPS)) + 1
-    return ranked.where(F.col("pos") <= keep).select("doc_id", "shingle_id", "n")
+    return ranked.where(F.col("pos") <= keep).select("doc_id", "shingle_id", "n", "pos")
 
 
 def similarity_join(shingles: DataFrame, threshold: float, strict: bool = True) -> DataFrame:
@@ -148,11 +149,21 @@ def similarity_join(shingles: DataFrame, threshold: float, strict: bool = True)
         na, nb = left["n"].cast("double"), right["n"].cast("double")
         return (nb >= na * t - _EPS) & (na >= nb * t - _EPS)
 
-    candidates = (
-        pairs_within_groups(prefixes, ["shingle_id"], "doc_id", carry=["n"], condition=length_filter)
-        .select(F.col("a").alias("doc_a"), F.col("b").alias("doc_b"))
-        .distinct()
+    shared = pairs_within_groups(prefixes, ["shingle_id"], "doc_id", carry=["n", "pos"], condition=length_filter)
+    # Positional bound: with c shared prefix shingles, the last of them at
+    # ranks (i, j), every other shared shingle comes later in both orders,
+    # so the overlap is at most c + min(n_a - i, n_b - j).  A pair below the
+    # least overlap that the threshold needs cannot qualify.
+    bounds = shared.groupBy(F.col("a").alias("doc_a"), F.col("b").alias("doc_b")).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.max("pos_a").alias("i"),
+        F.max("pos_b").alias("j"),
+        F.first("n_a").alias("n_a"),
+        F.first("n_b").alias("n_b"),
     )
+    need = F.ceil((F.col("n_a") + F.col("n_b")).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS))
+    reach = F.col("c") + F.least(F.col("n_a") - F.col("i"), F.col("n_b") - F.col("j"))
+    candidates = bounds.where(reach >= need).select("doc_a", "doc_b")
     sets = shingle_sets(shingles)
     left = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingle_ids").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingle_ids").alias("set_b"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nearspark.operators import banding, candidates, components, corpus, minhash, similarity
 from nearspark.plans.tables import load
-from nearspark.session import scratch_path
+from nearspark.session import checkpoint_root, scratch_path
 
 THRESHOLD = 0.3
 BANDS, ROWS_PER_BAND = 20, 5
@@ -61,12 +61,23 @@ def signature_arrays(ids: DataFrame) -> DataFrame:
     return minhash.minhash_signature_arrays(long_shingles(ids))
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back with a short lineage.
+
+    The shingle arrays feed several branches of a plan (prefixes, frequencies,
+    sets, signatures); without this each branch would merge versions and
+    tokenize every text again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _current_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_shingle_ids(current_documents(spark, tables_dir), "body")
+    return materialise(with_shingle_ids(current_documents(spark, tables_dir), "body"))
 
 
 def _document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_shingle_ids(load(spark, tables_dir, "documents").select("doc_id", "text"), "text")
+    return materialise(with_shingle_ids(load(spark, tables_dir, "documents").select("doc_id", "text"), "text"))
 
 
 def corpus_latest_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,7 +232,7 @@ def dedup_corpus(spark: SparkSession, docs: DataFrame, out_dir: str, threshold:
     ``<out_dir>/dropped`` (``doc_id, cluster_id``) and returns the kept table.
     Documents without shingles are always kept.
     """
-    clusters = near_duplicate_clusters(with_shingle_ids(docs, "body"), threshold)
+    clusters = near_duplicate_clusters(materialise(with_shingle_ids(docs, "body")), threshold)
     clusters.write.mode("overwrite").parquet(f"{out_dir}/clusters")
     kept, dropped = corpus.dedup_by_clusters(docs, spark.read.parquet(f"{out_dir}/clusters"))
     dropped.write.mode("overwrite").parquet(f"{out_dir}/dropped")
@@ -238,7 +249,7 @@ def dedup_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_rate_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection: current documents, clustered documents, dropped documents and the drop rate."""
     docs = current_documents(spark, tables_dir)
-    clusters = near_duplicate_clusters(with_shingle_ids(docs, "body"))
+    clusters = near_duplicate_clusters(materialise(with_shingle_ids(docs, "body")))
     tagged = docs.select("doc_id", "origin").join(clusters, "doc_id", "left")
     return tagged.groupBy("origin").agg(
         F.count(F.lit(1)).alias("n_docs"),
@@ -288,7 +299,7 @@ def text_candidate_groups(docs: DataFrame, text_col: str = "text", b: int = BAND
     """
     sigs = signature_arrays(with_shingle_ids(docs, text_col))
     keys = minhash.band_keys_of_arrays(sigs, r)
-    buckets = banding.bucket_concat_mod(keys, b, r)
+    buckets = banding.bucket_concat_mod(keys, b, r, reject_negative_runs=False)
     groups = candidates.count_groups(candidates.shared_buckets(candidates.bucket_members(buckets)))
     return groups.select(F.array_join("doc_ids", ";").alias("doc_ids"), "n_buckets")
 

@@ -28,18 +28,23 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "sig_lines")
 
 
-def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sigsrc.read_signatures(_lines(spark, tables_dir), SCOPE)
+def _cells(spark: SparkSession, tables_dir: str, reject_negative: bool = False) -> DataFrame:
+    return sigsrc.read_signatures(_lines(spark, tables_dir), SCOPE, reject_negative=reject_negative)
 
 
-def _banded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return banding.assign_bands(_cells(spark, tables_dir), ROWS_PER_BAND)
+def _banded(spark: SparkSession, tables_dir: str, reject_negative: bool = False) -> DataFrame:
+    return banding.assign_bands(_cells(spark, tables_dir, reject_negative), ROWS_PER_BAND)
+
+
+def _method0_buckets(spark: SparkSession, tables_dir: str, modulus: int | None = None) -> DataFrame:
+    # Batches with a bad line or a negative value are left out while reading,
+    # in one pass, so the bucketing needs no second check.
+    keys = banding.band_keys(_banded(spark, tables_dir, reject_negative=True), SCOPE)
+    return banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, modulus, SCOPE, reject_negative_runs=False)
 
 
 def _method0_members(spark: SparkSession, tables_dir: str, modulus: int | None = None) -> DataFrame:
-    keys = banding.band_keys(_banded(spark, tables_dir), SCOPE)
-    buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, modulus, SCOPE)
-    return candidates.bucket_members(buckets, SCOPE)
+    return candidates.bucket_members(_method0_buckets(spark, tables_dir, modulus), SCOPE)
 
 
 def read_signatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +93,7 @@ def band_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_concat_mod_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Method-0 bucket of every (file, band, document)."""
-    keys = banding.band_keys(_banded(spark, tables_dir), SCOPE)
-    return banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, scope=SCOPE)
+    return _method0_buckets(spark, tables_dir)
 
 
 def _per_cell_job(spark: SparkSession, tables_dir: str, method: int) -> DataFrame:
@@ -146,9 +150,9 @@ def lsh_candidate_groups(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     ``<out_dir>/rejects`` (the first bad line of each file that failed to
     parse) and returns the groups.
     """
-    cells = sigsrc.read_signatures(lines, SCOPE)
+    cells = sigsrc.read_signatures(lines, SCOPE, reject_negative=True)
     keys = banding.band_keys(banding.assign_bands(cells, ROWS_PER_BAND), SCOPE)
-    buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, scope=SCOPE)
+    buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, scope=SCOPE, reject_negative_runs=False)
     groups = candidates.count_groups(candidates.shared_buckets(candidates.bucket_members(buckets, SCOPE)), SCOPE)
     groups.write.mode("overwrite").parquet(f"{out_dir}/groups")
     written = spark.read.parquet(f"{out_dir}/groups")

@@ -63,6 +63,7 @@ def read_signatures(
     lines: DataFrame,
     scope: Sequence[str] = ("batch_id",),
     on_bad: str = "drop_batch",
+    reject_negative: bool = False,
 ) -> DataFrame:
     """Typed signature cells of every batch that parses completely.
 
@@ -70,7 +71,11 @@ def read_signatures(
     line; :func:`signature_rejects` names those batches and their first bad
     line.  ``on_bad="fail"`` stops the job at the first bad line instead,
     naming the batch and line in the error.  Repeated lines and cells given
-    twice stay as separate rows; negative values are returned as read.
+    twice stay as separate rows; negative values are returned as read unless
+    ``reject_negative`` also leaves out batches holding one (the digit keys
+    of bucketing method 0 need non-negative values).  One partial aggregate
+    flags the batches to leave out, so a batch holding a large share of the
+    lines is still combined map-side.
     """
     parsed = parse_signature_lines(lines)
     keep = [c for c in lines.columns if c != "line"]
@@ -85,7 +90,10 @@ def read_signatures(
         return checked.where(~F.col("is_bad")).select(*keep, *CELL_COLUMNS)
     if on_bad != "drop_batch":
         raise ValueError("on_bad must be 'drop_batch' or 'fail'")
-    failed = parsed.where("is_bad").select(*scope).distinct()
+    excluded = F.col("is_bad")
+    if reject_negative:
+        excluded = excluded | (F.col("signature") < 0)
+    failed = parsed.where(excluded).select(*scope).distinct()
     good = parsed.where(~F.col("is_bad")).select(*keep, *CELL_COLUMNS)
     return good.join(failed, list(scope), "left_anti")
 

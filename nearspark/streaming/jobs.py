@@ -88,11 +88,11 @@ def start_candidate_groups(lines: DataFrame, out_root: str, checkpoint: str, tri
         write_epoch(batch.select("batch_id", "line_no", "line"), f"{out_root}/lines", epoch_id)
         touched = batch.select("batch_id").distinct()
         history = read_appended(spark, f"{out_root}/lines").join(touched, "batch_id", "left_semi")
-        cells = sigsrc.read_signatures(history)
+        cells = sigsrc.read_signatures(history, reject_negative=True)
         banded = signature_jobs.banding.assign_bands(cells, signature_jobs.ROWS_PER_BAND)
         keys = signature_jobs.banding.band_keys(banded, signature_jobs.SCOPE)
         buckets = signature_jobs.banding.bucket_concat_mod(
-            keys, signature_jobs.BANDS, signature_jobs.ROWS_PER_BAND, scope=signature_jobs.SCOPE
+            keys, signature_jobs.BANDS, signature_jobs.ROWS_PER_BAND, scope=signature_jobs.SCOPE, reject_negative_runs=False
         )
         groups = candidates.count_groups(
             candidates.shared_buckets(candidates.bucket_members(buckets, signature_jobs.SCOPE)), signature_jobs.SCOPE
