@@ -225,6 +225,13 @@ def near_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFra
     return near_duplicate_clusters(_current_ids(spark, tables_dir))
 
 
+def cluster_size_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicate clusters of current documents have each size."""
+    clusters = near_duplicate_clusters(_current_ids(spark, tables_dir))
+    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    return sizes.groupBy("n_docs").agg(F.count(F.lit(1)).alias("n_clusters"))
+
+
 def dedup_corpus(spark: SparkSession, docs: DataFrame, out_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Write the corpus with near duplicates removed, one document kept per cluster.
 
