@@ -37,7 +37,7 @@ def parse_signature_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     the first three is not a decimal integer that fits 64 bits; a blank line
     is bad.
     """
-    fields = F.split(F.regexp_replace(F.col(line_col), r"[() ]", ""), ",")
+    fields = F.split(F.translate(F.col(line_col), "() ", ""), ",")
     parsed = lines.withColumn("_fields", fields).select(
         "*",
         *[_integer_field(F.col("_fields"), i).alias(name) for i, name in enumerate(CELL_COLUMNS)],
@@ -52,11 +52,13 @@ def signature_rejects(lines: DataFrame, scope: Sequence[str] = ("batch_id",), or
     Grouping uses a partial aggregate, so a batch holding a large share of all
     lines is still reduced map-side before the shuffle.
     """
-    bad = parse_signature_lines(lines).where("is_bad")
-    return bad.groupBy(*scope).agg(
-        F.min(order_col).alias(order_col),
-        F.min_by("line", order_col).alias("line"),
+    parsed = parse_signature_lines(lines)
+    bad_at = F.when(F.col("is_bad"), F.col(order_col))
+    firsts = parsed.groupBy(*scope).agg(
+        F.min(bad_at).alias(order_col),
+        F.min_by("line", bad_at).alias("line"),
     )
+    return firsts.where(F.col(order_col).isNotNull())
 
 
 def read_signatures(
@@ -92,10 +94,12 @@ def read_signatures(
         raise ValueError("on_bad must be 'drop_batch' or 'fail'")
     excluded = F.col("is_bad")
     if reject_negative:
-        excluded = excluded | (F.col("signature") < 0)
-    failed = parsed.where(excluded).select(*scope).distinct()
-    good = parsed.where(~F.col("is_bad")).select(*keep, *CELL_COLUMNS)
-    return good.join(failed, list(scope), "left_anti")
+        excluded = excluded | F.coalesce(F.col("signature") < 0, F.lit(False))
+    # Every line of a batch that is not excluded parses, so the cells need no
+    # per-line filter: the batch flags alone decide what is kept.
+    flags = parsed.groupBy(*scope).agg(F.max(excluded).alias("_excluded"))
+    failed = flags.where("_excluded").select(*scope)
+    return parsed.select(*keep, *CELL_COLUMNS).join(failed, list(scope), "left_anti")
 
 
 def signature_validation_report(lines: DataFrame) -> DataFrame:
