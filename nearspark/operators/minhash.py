@@ -71,12 +71,25 @@ def with_shingle_id_arrays(docs: DataFrame, text_col: str, id_col: str = "doc_id
     return toks.select("doc_id", shingle_ids_of_tokens(F.col("_tokens"), size).alias("ids"))
 
 
+def explode_ids(df: DataFrame, array_col: Column | str = "ids", out_col: str = "shingle_id", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per element of ``array_col``, keeping the ``keep`` columns.
+
+    ``explode`` makes the optimizer infer a ``size(array) > 0`` filter and
+    push it below the projection that builds the array, down to the scan,
+    where the whole tokenizer and hashing expression would run again inside
+    the filter (and before any repartition).  ``explode_outer`` with a null
+    check after the generator keeps the array built once per row.
+    """
+    out = df.select(*keep, F.explode_outer(array_col).alias(out_col))
+    return out.where(F.col(out_col).isNotNull())
+
+
 def shingle_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Long table ``(doc_id, shingle_id)``, one row per distinct shingle of each document.
 
     Expects one row per document; each row is shingled in place.
     """
-    return with_shingle_id_arrays(docs, text_col, id_col).select("doc_id", F.explode("ids").alias("shingle_id"))
+    return explode_ids(with_shingle_id_arrays(docs, text_col, id_col))
 
 
 def minhash_coefficients(num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAULT_SEED) -> list[tuple[int, int]]:

@@ -47,7 +47,7 @@ def with_shingle_ids(docs: DataFrame, text_col: str) -> DataFrame:
 
 def long_shingles(ids: DataFrame) -> DataFrame:
     """Long ``(doc_id, shingle_id)`` table from shingle id arrays."""
-    return ids.select("doc_id", F.explode("ids").alias("shingle_id"))
+    return minhash.explode_ids(ids)
 
 
 def signature_arrays(ids: DataFrame) -> DataFrame:

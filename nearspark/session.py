@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this library is written against: adaptive execution
 # (runtime coalescing and skew-join splitting), UTC timestamps and ANSI
-# arithmetic so integer overflow fails loudly instead of wrapping.
+# arithmetic so integer overflow fails loudly instead of wrapping.  MinHash
+# aggregates 100 minima per document; whole-stage code generation stays on
+# for rows that wide only when the field limit is raised above its default.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.maxFields": "256",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -279,7 +279,7 @@ def start_near_duplicate_alerts(
         write_epoch(fresh_index, f"{out_root}/index", epoch_id)
         current = read_appended(spark, f"{out_root}/index", index_schema).where(F.col("n") > 0)
         fresh_now = spark.read.parquet(f"{out_root}/index/epoch={int(epoch_id)}").where(F.col("n") > 0)
-        tokens = current.select("doc_id", "n", F.explode(_prefix_of("ids", "n", threshold)).alias("shingle_id"))
+        tokens = minhash.explode_ids(current, _prefix_of("ids", "n", threshold), keep=("doc_id", "n"))
         fresh_ids = fresh_now.select("doc_id").withColumn("is_new", F.lit(True))
         tagged = tokens.join(fresh_ids, "doc_id", "left").fillna(False, ["is_new"])
         # Only prefix groups holding a new document can yield a new pair.
@@ -332,7 +332,7 @@ def start_bucket_index_upsert(
     def sink(batch: DataFrame, epoch_id: int) -> None:
         newest = corpus.latest_versions(batch.select("doc_id", "body", "fetched_at"))
         ids = minhash.with_shingle_id_arrays(newest, "body")
-        sigs = minhash.minhash_signature_arrays(ids.select("doc_id", F.explode("ids").alias("shingle_id")))
+        sigs = minhash.minhash_signature_arrays(minhash.explode_ids(ids))
         buckets = minhash.band_buckets_of_arrays(sigs, rows_per_band).withColumn(TOMBSTONE, F.lit(False))
         stamped = buckets.join(newest.select("doc_id", "fetched_at"), "doc_id")
         empty = newest.join(sigs.select("doc_id"), "doc_id", "left_anti").select(
