@@ -41,14 +41,13 @@ def connected_components(
     sc = list(scope)
     forward = edges.select(*sc, F.col(src).alias("node"), F.col(dst).alias("nbr"))
     backward = edges.select(*sc, F.col(dst).alias("node"), F.col(src).alias("nbr"))
-    both = forward.unionByName(backward).where(F.col("node") != F.col("nbr")).distinct().checkpoint()
+    # The edges are read once: both directions, deduplicated, go to the
+    # checkpoint folder and every round reads them from there.
+    sym = forward.unionByName(backward).distinct().checkpoint()
+    both = sym.where(F.col("node") != F.col("nbr"))
 
-    labels = (
-        forward.unionByName(backward)
-        .groupBy(*sc, "node")
-        .agg(F.least(F.first("node"), F.min("nbr")).alias("label"))
-        .checkpoint()
-    )
+    labels = sym.groupBy(*sc, "node").agg(F.least(F.first("node"), F.min("nbr")).alias("label")).checkpoint()
+    total = _label_total(labels)
     for _ in range(max_rounds):
         offered = (
             both.join(labels.withColumnRenamed("node", "nbr").withColumnRenamed("label", "nbr_label"), [*sc, "nbr"])
@@ -62,14 +61,16 @@ def connected_components(
         jumped = lowered.join(parents, [*sc, "label"], "left").select(
             *sc, "node", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), [*sc, "node"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.checkpoint()
+        # Labels never increase, so an unchanged total means no label moved.
+        new_total = _label_total(labels)
+        if new_total == total:
             return labels.withColumnRenamed("label", "component")
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def _label_total(labels: DataFrame) -> int:
+    """Sum of all labels in exact decimal arithmetic (one partial aggregate, no join)."""
+    row = labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("t")).first()
+    return 0 if row is None or row["t"] is None else int(row["t"])

@@ -145,10 +145,13 @@ def candidate_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = _current_ids(spark, tables_dir)
     cands = _lsh_candidates(ids).select("doc_a", "doc_b")
     truth = _truth(ids).select("doc_a", "doc_b")
-    n_cand = _one_row(cands.agg(F.count(F.lit(1)).alias("n_candidates")))
-    n_true = _one_row(truth.agg(F.count(F.lit(1)).alias("n_similar")))
-    n_found = _one_row(cands.join(truth, ["doc_a", "doc_b"]).agg(F.count(F.lit(1)).alias("n_found")))
-    out = n_cand.join(n_true, "_k").join(n_found, "_k")
+    # One full outer join counts all three sets, so each side is computed once.
+    both = cands.withColumn("_c", F.lit(1)).join(truth.withColumn("_t", F.lit(1)), ["doc_a", "doc_b"], "full")
+    out = both.agg(
+        F.count("_c").alias("n_candidates"),
+        F.count("_t").alias("n_similar"),
+        F.count(F.when(F.col("_c").isNotNull() & F.col("_t").isNotNull(), 1)).alias("n_found"),
+    )
     return out.select(
         "n_candidates",
         "n_similar",
