@@ -65,7 +65,7 @@ def text_features(text: bytes) -> np.ndarray:
         symbols,
         min(1.0, 20 * symbols),
         upper / (upper + lower + 1),
-        counts[48:58].sum() / total,
+        (counts[48:58].sum() / total) ** 0.5,
         repeats,
         min(1.0, 10 * repeats),
         1 - variety,
