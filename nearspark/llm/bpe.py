@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from nearspark.plans.tables import load
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
-# English contractions, letters, digits or other marks with one space before
-# them, and white space, the last of it left for the word that follows.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Letters or digits with one space before them, English contractions, other
+# marks, and white space, the last of it left for the word that follows.
+_SPLIT = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PLACE_BITS = 40
 
 
 def byte_characters() -> dict[str, int]:
@@ -55,17 +56,19 @@ class BytePairVocabulary(dict):
         if model["type"] != "BPE" or description["normalizer"] or plain.items() - before.items():
             raise ValueError("only byte-level BPE vocabularies without normalisation or prefix space are supported")
         byte_of = byte_characters()
-        self.strings = {i: bytes(byte_of[c] for c in s) for s, i in model["vocab"].items()}
+        strings = {i: bytes(byte_of[c] for c in s) for s, i in model["vocab"].items()}
         self.bytes = [0] * 256
         for character, byte in byte_of.items():
             self.bytes[byte] = model["vocab"][character]
-        self.merges = {}
+        # Two ids side by side in one number lead to the rank of their merge.
+        self.ranks, self.merged = {}, []
         for rank, merge in enumerate(model["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
-            ids = (model["vocab"][left], model["vocab"][right])
-            self.merges[ids] = (rank, model["vocab"][left + right])
+            self.ranks[model["vocab"][left] << 32 | model["vocab"][right]] = rank
+            self.merged.append(model["vocab"][left + right])
         self.added = {t["content"]: t["id"] for t in description["added_tokens"]}
-        self.strings.update({i: s.encode() for s, i in self.added.items()})
+        strings.update({i: s.encode() for s, i in self.added.items()})
+        self.strings = [strings.get(i, b"") for i in range(max(strings) + 1)]
 
     def __reduce__(self):
         # Workers start with an empty memory of words.
@@ -81,28 +84,39 @@ class BytePairVocabulary(dict):
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge a word's bytes, lowest rank first and leftmost among equals."""
-        symbols: list[int | None] = [self.bytes[b] for b in word]
+        symbols = [self.bytes[b] for b in word]
+        rank_of, place = self.ranks.get, (1 << _PLACE_BITS) - 1
+        # A queue entry is a number: the rank, then the place of the left symbol.
+        queue = []
+        for i in range(len(word) - 1):
+            rank = rank_of(symbols[i] << 32 | symbols[i + 1])
+            if rank is not None:
+                queue.append(rank << _PLACE_BITS | i)
+        if not queue:
+            return symbols
+        heapq.heapify(queue)
         following = [*range(1, len(word)), -1]
         preceding = [*range(-1, len(word) - 1)]
-        merges = self.merges
-        queue = [(*merges[p], i) for i, p in enumerate(zip(symbols, symbols[1:], strict=False)) if p in merges]
-        queue = [(rank, i, merged) for rank, merged, i in queue]
-        heapq.heapify(queue)
         while queue:
-            rank, left, merged = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            left, rank = entry & place, entry >> _PLACE_BITS
             right = following[left]
-            if symbols[left] is None or right < 0 or merges.get((symbols[left], symbols[right]), (-1,))[0] != rank:
+            if symbols[left] < 0 or right < 0 or rank_of(symbols[left] << 32 | symbols[right]) != rank:
                 continue
-            symbols[left], symbols[right] = merged, None
+            merged = symbols[left] = self.merged[rank]
+            symbols[right] = -1
             after, before = following[right], preceding[left]
             following[left] = after
             if after >= 0:
                 preceding[after] = left
-                if found := merges.get((merged, symbols[after])):
-                    heapq.heappush(queue, (found[0], left, found[1]))
-            if before >= 0 and (found := merges.get((symbols[before], merged))):
-                heapq.heappush(queue, (found[0], before, found[1]))
-        return [s for s in symbols if s is not None]
+                rank = rank_of(merged << 32 | symbols[after])
+                if rank is not None:
+                    heapq.heappush(queue, rank << _PLACE_BITS | left)
+            if before >= 0:
+                rank = rank_of(symbols[before] << 32 | merged)
+                if rank is not None:
+                    heapq.heappush(queue, rank << _PLACE_BITS | before)
+        return [s for s in symbols if s >= 0]
 
 
 def _restored(state: dict) -> BytePairVocabulary:
