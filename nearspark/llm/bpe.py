@@ -168,16 +168,17 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None) -> Dat
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
-def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """Number of tokens per document, with hashes of its ids and of the decoded text."""
-    return encode_documents(docs, vocabulary_path).select(
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """Encoded documents with their number of tokens and hashes of ids and decoded text, which is dropped."""
+    return encoded.select(
         "doc_id",
         F.floor(F.length("token_ids") / 4).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def document_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and hashes of all documents, encoded and decoded again."""
-    return token_digests(load(spark, tables_dir, "documents"))
+    return with_digests(encode_documents(load(spark, tables_dir, "documents"))).drop("token_ids")

@@ -180,6 +180,19 @@ def drop_repeated_lines(
     )
 
 
+def without_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``docs`` with all columns, ``text`` without its repeated lines, and ``n_chars``, if there, counted anew.
+
+    A document that loses no line stays as it came, and none is removed.
+    """
+    cleaned = drop_repeated_lines(docs, min_documents)
+    changed = F.col("n_dropped") > 0
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cleaned.select(
+        *[F.when(changed, new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns]
+    )
+
+
 def repeated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many lines it has, how many it loses, and a hash of the text that stays."""
     cleaned = drop_repeated_lines(load(spark, tables_dir, "documents").select("doc_id", "text"))
