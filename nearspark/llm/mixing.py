@@ -217,7 +217,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_repea
     taken = (
         mix_sources(docs, weights, max_repeats)
         .groupBy("content")
-        .agg((F.sum("taken") / F.sum("size")).alias("times"))
+        .agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("times"))
         .withColumn("times", F.round("times").cast("int"))
         .where("times > 0")
     )
