@@ -27,28 +27,25 @@ def connected_components(
     scope: Sequence[str] = (),
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Label every node of ``edges`` with the smallest node id of its component.
 
     ``edges`` holds ``(scope..., src, dst)``; direction does not matter and
     ``scope`` columns separate independent graphs.  Returns
-    ``(scope..., node, component)`` with one row per node.  Raises when the
-    labels have not settled after ``max_rounds`` rounds.
+    ``(scope..., node, component)`` with one row per node.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     sc = list(scope)
-    forward = edges.select(*sc, F.col(src).alias("node"), F.col(dst).alias("nbr"))
-    backward = edges.select(*sc, F.col(dst).alias("node"), F.col(src).alias("nbr"))
-    # The edges are read once: both directions, deduplicated, go to the
-    # checkpoint folder and every round reads them from there.
-    sym = forward.unionByName(backward).distinct().checkpoint()
+    # Both directions come from one pass over the edges: computed twice, edges
+    # that depend on row order could differ and leave one-way links.
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("nbr")) for a, b in ((src, dst), (dst, src))]
+    sym = edges.select(*sc, F.inline(F.array(*ends))).distinct().checkpoint()
     both = sym.where(F.col("node") != F.col("nbr"))
 
     labels = sym.groupBy(*sc, "node").agg(F.least(F.first("node"), F.min("nbr")).alias("label")).checkpoint()
     total = _label_total(labels)
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("node", "nbr").withColumnRenamed("label", "nbr_label"), [*sc, "nbr"])
             .groupBy(*sc, "node")
@@ -67,7 +64,6 @@ def connected_components(
         if new_total == total:
             return labels.withColumnRenamed("label", "component")
         total = new_total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def _label_total(labels: DataFrame) -> int:

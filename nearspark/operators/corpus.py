@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLANK_PATTERN = r"^[ \t\r\n]*$"
+BLANK_PATTERN = r"\A[ \t\r\n]*\z"
 
 
 def _pick_version(rows: DataFrame, latest: bool, key: str = "doc_id", order: str = "fetched_at") -> DataFrame:

@@ -6,11 +6,11 @@ list the pairs of items that share a key.  A plain self-join would hand every
 group to one task, so one hot bucket (for example a large set of copies of one
 document) would serialise the whole job on one core.
 
-Here each group of ``n`` items is split into ``k = ceil(n / chunk_rows)``
-salted slices: every item on the left side gets one salt from a hash of its
-id, while the right side is replicated once per salt.  Every pair ``a < b``
-then meets in exactly one (group, salt) task, and each task holds at most
-``chunk_rows`` left rows.  Small groups (``k = 1``) are not replicated.
+Here a group of more than ``chunk_rows`` items is cut into ``k`` parts and the
+pairs are listed by ``k * k`` tasks, one for each combination of a left and a
+right part.  Every pair ``a < b`` meets in exactly one of them, and none holds
+more than two parts, however large the group.  Only the sizes of groups that
+need cutting are kept, so attaching them moves no whole group either.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nearspark.session import stored
+
 DEFAULT_CHUNK_ROWS = 4096
 
 
@@ -39,26 +41,29 @@ def pairs_within_groups(
     (for example a length filter), so rejected pairs are never materialised.
     """
     group_cols = list(group_cols)
-    sizes = items.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    sized = items.select(*group_cols, item_col, *carry).join(sizes, group_cols)
-    slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("bigint")
     fields = [item_col, *carry]
-    left = sized.select(
+    sizes = items.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    large = stored(sizes.where(F.col("_n") > chunk_rows), "large-groups")
+    parts = F.coalesce(F.ceil(F.col("_n") / F.lit(chunk_rows)), F.lit(1)).cast("bigint")
+    sized = items.select(*group_cols, *fields).join(large, group_cols, "left").select(
         *group_cols,
-        F.pmod(F.xxhash64(item_col), slices).alias("_salt"),
-        F.struct(*fields).alias("l"),
+        F.struct(*fields).alias("item"),
+        F.pmod(F.xxhash64(item_col), parts).alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("other"),
     )
+    left = sized.select(*group_cols, F.col("item").alias("l"), F.col("own").alias("_row"), F.col("other").alias("_column"))
     right_keys = [f"_rk{i}" for i in range(len(group_cols))]
     right = sized.select(
         *[F.col(g).alias(rk) for g, rk in zip(group_cols, right_keys, strict=True)],
-        F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)).alias("_rsalt"),
-        F.struct(*fields).alias("r"),
+        F.col("item").alias("r"),
+        F.col("other").alias("_rrow"),
+        F.col("own").alias("_rcolumn"),
     )
     cond = F.col(f"l.{item_col}") < F.col(f"r.{item_col}")
     if condition is not None:
         cond = cond & condition(F.col("l"), F.col("r"))
     on = [F.col(g) == F.col(rk) for g, rk in zip(group_cols, right_keys, strict=True)]
-    joined = left.join(right, [*on, F.col("_salt") == F.col("_rsalt"), cond])
+    joined = left.join(right, [*on, F.col("_row") == F.col("_rrow"), F.col("_column") == F.col("_rcolumn"), cond])
     return joined.select(
         *group_cols,
         F.col(f"l.{item_col}").alias("a"),

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearspark.operators.pairs import pairs_within_groups
+from nearspark.session import stored
 
 # Slack for float rounding in the prefix and length bounds; it only ever
 # widens the candidate set, never narrows it.
@@ -118,8 +119,10 @@ def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
     by document frequency with ties broken by shingle id.
     """
     distinct = distinct_shingles(shingles)
-    freq = distinct.groupBy("shingle_id").agg(F.count(F.lit(1)).alias("df"))
-    ranked = distinct.join(freq, "shingle_id")
+    # Only shingles of several documents are stored: joined as a plain table,
+    # the rows of a very common one can be spread over many tasks.
+    freq = distinct.groupBy("shingle_id").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    ranked = distinct.join(stored(freq, "shingle-frequencies"), "shingle_id", "left").fillna(1, ["df"])
     per_doc = Window.partitionBy("doc_id")
     ordered = per_doc.orderBy("df", "shingle_id")
     ranked = ranked.select(
@@ -191,11 +194,8 @@ def top_k_similar(pairs: DataFrame, k: int = 5) -> DataFrame:
     in both directions.  Ranked by raw Jaccard, highest first, ties to the
     smaller partner id.
     """
-    both = pairs.select(
-        F.col("doc_a").alias("doc_id"), F.col("doc_b").alias("other_id"), "jaccard", "similarity"
-    ).unionByName(
-        pairs.select(F.col("doc_b").alias("doc_id"), F.col("doc_a").alias("other_id"), "jaccard", "similarity")
-    )
+    ends = [F.struct(F.col(a).alias("doc_id"), F.col(b).alias("other_id")) for a, b in (("doc_a", "doc_b"), ("doc_b", "doc_a"))]
+    both = pairs.select(F.inline(F.array(*ends)), "jaccard", "similarity")
     w = Window.partitionBy("doc_id").orderBy(F.col("jaccard").desc(), F.col("other_id").asc())
     return (
         both.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -23,18 +23,6 @@ SWEEP_SHAPES = ((10, 10), (20, 5), (25, 4), (50, 2))
 CORPUS_COLUMNS = ["doc_id", "origin", "lang", "body", "fetched_at", "ingested_at"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition a small-file input by ``doc_id`` so heavy per-row work uses every core.
-
-    Inputs that already arrive in at least as many splits as the cluster has
-    cores are left alone (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, "doc_id")
-
-
 def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every document of ``corpus_docs``."""
     return corpus.latest_versions(load(spark, tables_dir, "corpus_docs").select(*CORPUS_COLUMNS))
@@ -42,7 +30,7 @@ def current_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_shingle_ids(docs: DataFrame, text_col: str) -> DataFrame:
     """``doc_id`` and the document's distinct shingle ids as an array column ``ids``."""
-    return minhash.with_shingle_id_arrays(spread(docs), text_col)
+    return minhash.with_shingle_id_arrays(docs, text_col)
 
 
 def long_shingles(ids: DataFrame) -> DataFrame:
@@ -228,6 +216,21 @@ def near_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFra
     return near_duplicate_clusters(_current_ids(spark, tables_dir))
 
 
+def near_duplicate_clusters_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters whose documents come from several collections, with those collections."""
+    docs = materialise(current_documents(spark, tables_dir))
+    clusters = near_duplicate_clusters(materialise(with_shingle_ids(docs, "body")))
+    per_origin = (
+        clusters.join(docs.select("doc_id", "origin"), "doc_id")
+        .groupBy("cluster_id", "origin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    named = per_origin.groupBy("cluster_id").agg(
+        F.sort_array(F.collect_list("origin")).alias("origins"), F.sum("n").alias("n_docs")
+    )
+    return named.where(F.size("origins") > 1)
+
+
 def cluster_size_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near-duplicate clusters of current documents have each size."""
     clusters = near_duplicate_clusters(_current_ids(spark, tables_dir))

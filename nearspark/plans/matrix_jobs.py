@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from nearspark.operators import candidates, learning, minhash, similarity
 from nearspark.plans.tables import load
-from nearspark.session import scratch_path
+from nearspark.session import scratch_path, stored
 from nearspark.sources import textout
 from nearspark.sources.shingles import read_shingle_matrix
 
@@ -52,11 +52,6 @@ def shingle_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similarity.shingle_sets(_matrix(spark, tables_dir))
 
 
-def document_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every unordered pair of the documents ``0 .. 228``, whether or not they share anything."""
-    return similarity.document_pairs(spark, EXACT_JOB_DOCS)
-
-
 def judged_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct unordered pairs named in the verdicts (smaller id first, self pairs left out)."""
     return learning.judged_pair_consensus(_judgments(spark, tables_dir)).select("doc_a", "doc_b")
@@ -81,6 +76,11 @@ def similar_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _similar(spark, tables_dir).select("doc_a", "doc_b", "similarity")
 
 
+def similarity_join_at_threshold_job(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """All pairs of matrix documents with Jaccard strictly above a chosen threshold."""
+    return _similar(spark, tables_dir, threshold).select("doc_a", "doc_b", "similarity")
+
+
 def approx_similarity_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs above 0.5 Jaccard.
 
@@ -108,9 +108,11 @@ def approx_similarity_quantiles_job(spark: SparkSession, tables_dir: str) -> Dat
     """
     sims = _similar(spark, tables_dir)
     qs = sims.agg(F.percentile_approx("similarity", list(QUANTILES), 10000).alias("v"))
-    return qs.select(
-        F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v").alias("value")))
-    ).select(F.col("col.q").cast("double").alias("q"), F.col("col.value").cast("double").alias("value"))
+    rows = [
+        F.struct(F.lit(float(q)).alias("q"), F.get("v", F.lit(i)).cast("double").alias("value"))
+        for i, q in enumerate(QUANTILES)
+    ]
+    return qs.select(F.inline(F.array(*rows)))
 
 
 def similarity_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +179,7 @@ def write_similar_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_similarity_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 229 x 229 similarity matrix as one text line per row, written in row order."""
     cells = similarity.similarity_matrix(_matrix(spark, tables_dir), EXACT_JOB_DOCS)
-    lines = textout.matrix_lines(cells)
+    lines = stored(textout.matrix_lines(cells), "similarity-matrix-lines")
     textout.write_ordered_lines(lines, scratch_path(spark, "similarity-matrix"), "row_id")
     return lines
 
@@ -309,12 +311,13 @@ def _held_out(df: DataFrame) -> DataFrame:
 def train_duplicate_classifier(shingles: DataFrame, judgments: DataFrame) -> tuple[PipelineModel, DataFrame]:
     """Fit a logistic regression on pair features against consensus verdicts.
 
-    Returns the fitted pipeline and a metrics table (``split``, ``n_pairs``,
-    ``accuracy``, ``precision``, ``recall``, ``auc``) on the training pairs
-    and on a held-out fifth of the pairs.
+    Returns the pipeline fitted to all verdicts and a metrics table (``split``, ``n_pairs``,
+    ``accuracy``, ``precision``, ``recall``, ``auc``) of a
+    model fitted to four fifths of the pairs, on these and on the held-out fifth.
     """
     labels = learning.judged_pair_consensus(judgments).where(F.col("is_duplicate").isNotNull())
-    feats = _held_out(pair_features(shingles, labels).withColumn("label", F.col("is_duplicate").cast("double")))
+    feats = pair_features(shingles, labels).withColumn("label", F.col("is_duplicate").cast("double"))
+    feats = stored(_held_out(feats), "pair-features")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
@@ -342,7 +345,7 @@ def train_duplicate_classifier(shingles: DataFrame, judgments: DataFrame) -> tup
         n_classes = part.select("label").distinct().count()
         area = auc.evaluate(part) if n_classes == 2 else None
         rows.append(m.select(F.lit(split).alias("split"), "*", F.lit(area).cast("double").alias("auc")))
-    return model, rows[0].unionByName(rows[1])
+    return pipeline.fit(feats), rows[0].unionByName(rows[1])
 
 
 def train_duplicate_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearspark.operators import banding, candidates, components
 from nearspark.plans.tables import load
-from nearspark.session import scratch_path
+from nearspark.session import scratch_path, stored
 from nearspark.sources import signatures as sigsrc
 from nearspark.sources import textout
 
@@ -161,6 +161,24 @@ def lsh_candidate_groups(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     return written
 
 
+def band_signature_files(spark: SparkSession, in_dir: str, out_dir: str, b: int = BANDS, r: int = ROWS_PER_BAND) -> DataFrame:
+    """The banding job on a folder of signature text files, with ``b`` bands of ``r`` rows (method 0).
+
+    Writes ``<out_dir>/lines`` (each file's groups as text) and
+    ``<out_dir>/rejects`` (each file that fails, with its first bad line) and
+    returns ``file, doc_ids, n_buckets``.
+    """
+    scope = ("file",)
+    lines = sigsrc.read_signature_folder(spark, in_dir)
+    cells = sigsrc.read_signatures(lines, scope, reject_negative=True, rejects_dir=f"{out_dir}/rejects")
+    keys = banding.band_keys(banding.assign_bands(cells, r), scope)
+    buckets = banding.bucket_concat_mod(keys, b, r, scope=scope, reject_negative_runs=False)
+    members = candidates.shared_buckets(candidates.bucket_members(buckets, scope))
+    groups = stored(candidates.count_groups(members, scope), "candidate-groups")
+    textout.write_group_lines(textout.group_lines(groups, scope), f"{out_dir}/lines", "file")
+    return groups
+
+
 def lsh_candidate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the banding job over every signature file into a fresh folder under the checkpoint root."""
     return lsh_candidate_groups(spark, _lines(spark, tables_dir), scratch_path(spark, "lsh-candidate-groups"))
@@ -179,7 +197,7 @@ def count_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_candidate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The banding job's groups as text lines, written as one text file per signature file."""
-    lines = textout.group_lines(_groups(spark, tables_dir))
+    lines = stored(textout.group_lines(_groups(spark, tables_dir)), "candidate-group-rows")
     out = scratch_path(spark, "candidate-group-lines")
     textout.write_group_lines(lines, out)
     return lines

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+from nearspark.session import scratch_path
+
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
 CELL_COLUMNS = ["row_id", "doc_id", "signature"]
 
 
@@ -66,18 +68,19 @@ def read_signatures(
     scope: Sequence[str] = ("batch_id",),
     on_bad: str = "drop_batch",
     reject_negative: bool = False,
+    rejects_dir: str | None = None,
 ) -> DataFrame:
     """Typed signature cells of every batch that parses completely.
 
     ``on_bad="drop_batch"`` (the default) leaves out every batch holding a bad
-    line; :func:`signature_rejects` names those batches and their first bad
-    line.  ``on_bad="fail"`` stops the job at the first bad line instead,
+    line and writes a table naming each with its first bad line to
+    ``rejects_dir`` (by default a new folder under the checkpoint root).  ``on_bad="fail"`` stops the job at the first bad line instead,
     naming the batch and line in the error.  Repeated lines and cells given
     twice stay as separate rows; negative values are returned as read unless
     ``reject_negative`` also leaves out batches holding one (the digit keys
-    of bucketing method 0 need non-negative values).  One partial aggregate
-    flags the batches to leave out, so a batch holding a large share of the
-    lines is still combined map-side.
+    of bucketing method 0 need non-negative values).  The batches to leave out
+    are found first and stored: Spark then knows how short the list is and need
+    not shuffle the cells to apply it.
     """
     parsed = parse_signature_lines(lines)
     keep = [c for c in lines.columns if c != "line"]
@@ -97,11 +100,37 @@ def read_signatures(
         excluded = excluded | F.coalesce(F.col("signature") < 0, F.lit(False))
     # Every line of a batch that is not excluded parses, so the cells need no
     # per-line filter: the batch flags alone decide what is kept.
-    flags = parsed.groupBy(*scope).agg(F.max(excluded).alias("_excluded"))
-    failed = flags.where("_excluded").select(*scope)
+    bad_at = F.when(excluded, F.col("line_no") if "line_no" in lines.columns else F.monotonically_increasing_id())
+    flags = parsed.groupBy(*scope).agg(F.min(bad_at).alias("line_no"), F.min_by("line", bad_at).alias("line"))
+    rejects_dir = rejects_dir or scratch_path(lines.sparkSession, "signature-rejects")
+    flags.where(F.col("line_no").isNotNull()).write.parquet(rejects_dir)
+    failed = lines.sparkSession.read.parquet(rejects_dir).select(*scope)
     return parsed.select(*keep, *CELL_COLUMNS).join(failed, list(scope), "left_anti")
 
 
+def read_signature_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every text file in ``folder``: ``file`` (its name without suffix), ``line_no``, ``line``.
+
+    LF, CR or CRLF ends a line.  Large files are read in blocks; a line's
+    number is its place in the block after the lines of the blocks before.
+    """
+    raw = spark.read.text(folder).select(
+        F.regexp_extract("_metadata.file_name", r"^([^.]*)", 1).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("file", "block").orderBy("place"))
+    return (
+        raw.withColumn("inside", inside)
+        .join(blocks, ["file", "block"])
+        .select("file", (F.col("before") + F.col("inside")).alias("line_no"), "line")
+    )
+
+
 def signature_validation_report(lines: DataFrame) -> DataFrame:
     """Per-batch checks to run before banding.
 

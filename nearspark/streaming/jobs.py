@@ -10,19 +10,15 @@ matching ``read_*`` function returns the current result from the output root.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from nearspark.operators import candidates, corpus, minhash, similarity
 from nearspark.operators.pairs import pairs_within_groups
 from nearspark.plans import signature_jobs
 from nearspark.sources import signatures as sigsrc
-from nearspark.streaming.tables import TOMBSTONE, read_appended, read_latest_per_key, write_epoch
+from nearspark.streaming.tables import TOMBSTONE, read_appended, read_before, read_latest_per_key, write_epoch
 
 CELLS_SCHEMA = "batch_id bigint, line_no bigint, row_id bigint, doc_id bigint, signature bigint"
 QUARANTINE_SCHEMA = "batch_id bigint, line_no bigint, line string"
@@ -30,6 +26,8 @@ DOC_SCHEMA = "doc_id bigint, origin string, lang string, body string, fetched_at
 GROUPS_SCHEMA = "batch_id bigint, doc_ids array<bigint>, n_buckets bigint"
 ALERT_SCHEMA = "doc_id bigint, earlier_id bigint, similarity double"
 INDEX_SCHEMA = "doc_id bigint, band bigint, bucket bigint"
+SEEN_SCHEMA = "doc_id bigint, fetched_at timestamp, ingested_at timestamp"
+LATE_SCHEMA = "doc_id bigint, fetched_at timestamp, newer_fetched_at timestamp, delay double"
 THRESHOLD = 0.3
 
 
@@ -144,13 +142,23 @@ def compact_latest_documents(spark: SparkSession, out_root: str, target: str) ->
 def start_resent_row_dedup(docs: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass document rows through once, dropping re-sent copies.
 
-    A copy repeats every column, its arrival time included, so deduplicating
-    on ``(doc_id, fetched_at, ingested_at)`` under a one-day watermark on
-    ``ingested_at`` is exact for a stream in arrival order and keeps state
-    bounded.  The file sink commits each micro-batch exactly once.
+    Each micro-batch writes the rows whose ``(doc_id, fetched_at)`` no earlier
+    one had.  The keys written so far are the state, so a first copy is passed
+    on however late its file arrives.
     """
-    deduped = docs.withWatermark("ingested_at", "1 day").dropDuplicates(["doc_id", "fetched_at", "ingested_at"])
-    return _start(deduped, checkpoint, out_path, trigger)
+    spark = docs.sparkSession
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        key = ["doc_id", "fetched_at"]
+        earlier = read_before(spark, out_path, epoch_id, DOC_SCHEMA).select(*key)
+        write_epoch(batch.dropDuplicates(key).join(earlier, key, "left_anti").select(*batch.columns), out_path, epoch_id)
+
+    return _start(docs, checkpoint, sink, trigger)
+
+
+def read_passed_rows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Every document row passed on so far, once."""
+    return read_appended(spark, out_path, DOC_SCHEMA)
 
 
 def start_fetch_key_log(docs: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -165,11 +173,12 @@ def start_fetch_key_log(docs: DataFrame, out_root: str, checkpoint: str, trigger
 def read_hourly_fetch_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """Distinct fetches and documents per collection and hour of fetch time, late rows included."""
     keys = read_appended(spark, out_root, "origin string, doc_id bigint, fetched_at timestamp")
-    hour = F.date_trunc("hour", "fetched_at")
-    return keys.groupBy("origin", hour.alias("window_start")).agg(
+    # Windows start at full hours in UTC, whatever the session's time zone.
+    counts = keys.groupBy("origin", F.window("fetched_at", "1 hour")).agg(
         F.count_distinct("doc_id", "fetched_at").alias("n_fetches"),
         F.count_distinct("doc_id").alias("n_docs"),
     )
+    return counts.select("origin", F.col("window.start").alias("window_start"), "n_fetches", "n_docs")
 
 
 def start_hourly_counts_watermarked(docs: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -193,54 +202,35 @@ def start_hourly_counts_watermarked(docs: DataFrame, out_path: str, checkpoint:
 def start_out_of_order_versions(docs: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Report versions that arrived after a newer version of the same document.
 
-    A stateful operator keyed by document keeps one row of state (the newest
-    fetch seen and when it arrived); each flagged row carries that newer
-    fetch time and the arrival delay in seconds.
+    ``<out_path>/seen`` keeps the fetch and arrival time of every version.  Each
+    micro-batch compares its documents' versions with all that arrived strictly
+    earlier and writes newly found ones to ``<out_path>/late``, once each, with the
+    newest fetch that preceded them and the delay in seconds since its arrival.
     """
-    # Defined here so the task-side code is shipped by value and needs no
-    # import of this package on the executors.
-    def _out_of_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per document: flag rows that arrive after a newer version already arrived.
-
-        State is the newest fetch seen so far and the arrival time of that row.
-        Rows with equal arrival time do not precede one another.
-        """
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["ingested_us", "fetched_us"])
-        if state.exists:
-            best_fetched, best_ingested = state.get
-        else:
-            best_fetched, best_ingested = None, None
-        out = []
-        for ingested, group in rows.groupby("ingested_us", sort=True):
-            if best_fetched is not None:
-                for fetched in sorted(set(group["fetched_us"])):
-                    if fetched < best_fetched:
-                        out.append((key[0], int(fetched), int(best_fetched), (int(ingested) - int(best_ingested)) / 1e6))
-            top = int(group["fetched_us"].max())
-            if best_fetched is None or top > best_fetched:
-                best_fetched, best_ingested = top, int(ingested)
-        state.update((best_fetched, best_ingested))
-        yield pd.DataFrame(out, columns=["doc_id", "fetched_us", "newer_us", "delay"])
-
-    keyed = docs.select(
-        "doc_id",
-        F.unix_micros("fetched_at").alias("fetched_us"),
-        F.unix_micros("ingested_at").alias("ingested_us"),
-    )
-    flagged = keyed.groupBy("doc_id").applyInPandasWithState(
-        _out_of_order,
-        outputStructType="doc_id long, fetched_us long, newer_us long, delay double",
-        stateStructType="best_fetched long, best_ingested long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    out = flagged.select(
-        "doc_id",
-        F.timestamp_micros("fetched_us").alias("fetched_at"),
-        F.timestamp_micros("newer_us").alias("newer_fetched_at"),
-        "delay",
-    )
-    return _start(out, checkpoint, out_path, trigger)
+    spark = docs.sparkSession
+
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        key = ["doc_id", "fetched_at"]
+        write_epoch(batch.select(*key, "ingested_at").distinct(), f"{out_path}/seen", epoch_id)
+        history = read_before(spark, f"{out_path}/seen", epoch_id + 1, SEEN_SCHEMA)
+        arrived = F.unix_micros("ingested_at")
+        before = Window.partitionBy("doc_id").orderBy(arrived).rangeBetween(Window.unboundedPreceding, -1)
+        newest = F.max(F.struct("fetched_at", arrived.alias("at"))).over(before)
+        late = (
+            history.join(batch.select("doc_id").distinct(), "doc_id", "left_semi")
+            .withColumn("newest", newest)
+            .where(F.col("newest.fetched_at") > F.col("fetched_at"))
+            .select(*key, F.col("newest.fetched_at").alias("newer_fetched_at"), ((arrived - F.col("newest.at")) / 1e6).alias("delay"))
+        )
+        reported = read_before(spark, f"{out_path}/late", epoch_id, LATE_SCHEMA).select(*key)
+        write_epoch(late.dropDuplicates(key).join(reported, key, "left_anti"), f"{out_path}/late", epoch_id)
+
+    return _start(docs, checkpoint, sink, trigger)
+
+
+def read_out_of_order_versions(spark: SparkSession, out_path: str) -> DataFrame:
+    """All versions reported so far."""
+    return read_appended(spark, f"{out_path}/late", LATE_SCHEMA)
 
 
 def _prefix_of(ids: str, n: str, threshold: float):
@@ -272,12 +262,12 @@ def start_near_duplicate_alerts(
             F.col("body"),
         )
         first = batch.groupBy("doc_id").agg(F.min(arrival).alias("f")).select("doc_id", "f.*")
-        seen = read_appended(spark, f"{out_root}/index", index_schema)
+        seen = read_before(spark, f"{out_root}/index", epoch_id, index_schema)
         fresh = first.join(seen.select("doc_id"), "doc_id", "left_anti")
         ids = minhash.with_shingle_id_arrays(fresh, "body").join(fresh.select("doc_id", "arrived_us", "first_fetch_us"), "doc_id")
         fresh_index = ids.select("doc_id", "arrived_us", "first_fetch_us", "ids", F.size("ids").cast("bigint").alias("n"))
         write_epoch(fresh_index, f"{out_root}/index", epoch_id)
-        current = read_appended(spark, f"{out_root}/index", index_schema).where(F.col("n") > 0)
+        current = read_before(spark, f"{out_root}/index", epoch_id + 1, index_schema).where(F.col("n") > 0)
         fresh_now = spark.read.parquet(f"{out_root}/index/epoch={int(epoch_id)}").where(F.col("n") > 0)
         tokens = minhash.explode_ids(current, _prefix_of("ids", "n", threshold), keep=("doc_id", "n"))
         fresh_ids = fresh_now.select("doc_id").withColumn("is_new", F.lit(True))

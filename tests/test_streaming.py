@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from nearspark.operators import corpus, similarity
@@ -73,10 +74,10 @@ def test_out_of_order_and_dedup(spark, scratch):
     os.makedirs(src)
     _write_parts(spark, DOC_ROWS, DOC_SCHEMA, src, [3, 3, 2])
     _run(jobs.start_out_of_order_versions(_stream(spark, DOC_SCHEMA, src), scratch + "/ooo", scratch + "/ck1"))
-    late = [(r.doc_id, r.delay) for r in spark.read.parquet(scratch + "/ooo").collect()]
+    late = [(r.doc_id, r.delay) for r in jobs.read_out_of_order_versions(spark, scratch + "/ooo").collect()]
     assert late == [(1, (30 - 3.1) * 3600)]
     _run(jobs.start_resent_row_dedup(_stream(spark, DOC_SCHEMA, src), scratch + "/dd", scratch + "/ck2"))
-    assert spark.read.parquet(scratch + "/dd").count() == len(set(DOC_ROWS))
+    assert jobs.read_passed_rows(spark, scratch + "/dd").count() == len(set(DOC_ROWS))
 
 
 def test_near_duplicate_alerts_match_batch_similarity(spark, scratch):
@@ -117,3 +118,46 @@ def test_signature_ingest_and_groups_do_not_depend_on_cuts(spark, scratch):
         for r in candidates.lsh_candidate_groups(cells, 20, 5, scope=["batch_id"]).collect()
     )
     assert got == want and all(b == 1 for b, _, _ in got)
+
+
+def _replay_last_batch(checkpoint):
+    """Forget that the newest micro-batch was committed, as when a run stops before the commit."""
+    commits = os.path.join(checkpoint, "commits")
+    newest = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(newest), f".{newest}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.mark.parametrize(
+    "start, read",
+    [
+        (jobs.start_near_duplicate_alerts, jobs.read_near_duplicate_alerts),
+        (jobs.start_resent_row_dedup, jobs.read_passed_rows),
+        (jobs.start_out_of_order_versions, jobs.read_out_of_order_versions),
+        (jobs.start_bucket_index_upsert, jobs.read_bucket_index),
+        (jobs.start_latest_documents, jobs.read_latest_documents),
+    ],
+)
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch, start, read):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _write_parts(spark, DOC_ROWS, DOC_SCHEMA, src, [3, 5])
+    out, checkpoint = scratch + "/out", scratch + "/ck"
+    _run(start(_stream(spark, DOC_SCHEMA, src), out, checkpoint))
+    before = sorted(map(str, read(spark, out).collect()))
+    _replay_last_batch(checkpoint)
+    _run(start(_stream(spark, DOC_SCHEMA, src), out, checkpoint))
+    assert before and sorted(map(str, read(spark, out).collect())) == before
+
+
+def test_late_first_rows_pass_and_late_copies_are_reported_once(spark, scratch):
+    # Newest arrivals first: the other two files come days late, one row twice.
+    rows = [(1, "a", "en", "new", _t(90), _t(91)), (1, "a", "en", "old", _t(1), _t(99)), (1, "a", "en", "old", _t(1), _t(99)), (2, "a", "en", "x", _t(2), _t(3))]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _write_parts(spark, rows, DOC_SCHEMA, src, [1, 1, 2])
+    _run(jobs.start_resent_row_dedup(_stream(spark, DOC_SCHEMA, src), scratch + "/dd", scratch + "/ck1"))
+    assert sorted(r.body for r in jobs.read_passed_rows(spark, scratch + "/dd").collect()) == ["new", "old", "x"]
+    _run(jobs.start_out_of_order_versions(_stream(spark, DOC_SCHEMA, src), scratch + "/ooo", scratch + "/ck2"))
+    assert [(r.doc_id, r.delay) for r in jobs.read_out_of_order_versions(spark, scratch + "/ooo").collect()] == [(1, 8 * 3600.0)]
