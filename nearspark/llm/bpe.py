@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from nearspark.plans.tables import load
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Letters or digits with one space before them, English contractions, other
 # marks, and white space, the last of it left for the word that follows.

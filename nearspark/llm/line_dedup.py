@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root
 
-FILTER_BYTES = 1 << 25
+FILTER_BYTES = 1 << 24
 MIN_DOCUMENTS = 10
 _SEGMENT_BITS = 1 << 16
 

@@ -184,7 +184,7 @@ def _families(nodes: DataFrame) -> DataFrame:
     posted = prefix.select("node", "post.*").join(nodes.select("node", "marks"), "node")
     lists = _in_parts(posted, "pair", F.col("holders") / PART_SIGNATURES, "marks")
     id_type = nodes.schema["node"].dataType.simpleString()
-    return connected_components(lists.mapInPandas(_agreeing, f"src {id_type}, dst {id_type}").distinct())
+    return connected_components(lists.mapInPandas(_agreeing, f"src {id_type}, dst {id_type}"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -115,8 +115,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """Features of the ``limit`` rows with the smallest id hash."""
-    picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("features").toPandas()
+    """Features of the ``limit`` rows with the smallest id hash.
+
+    Hashes above a cut-off go first, so tasks send little more than ``limit`` rows in all.
+    """
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    near = rows.where(order <= int((1 << 40) * min(1.0, 1.1 * limit / max(1, rows.count()))))
+    picked = near.orderBy(order, "doc_id").limit(limit).select("features").toPandas()
     return np.array(picked["features"].tolist(), dtype=np.float64).reshape(-1, N_FEATURES)
 
 
