@@ -89,41 +89,48 @@ def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held) if len(held) > 1 else held[0]
 
 
-def _search(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Edges that connect members as a full comparison would, fewer than ``size`` of them.
+def _search(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """The sets of two or more members that links connect, as a full comparison would find them.
 
     ``linked(i, others)`` tells which of ``others`` member ``i`` is linked with.
     """
     waiting = np.arange(size)
     while len(waiting):
         reached, waiting = [int(waiting[0])], waiting[1:]
-        while reached and len(waiting):
-            member = reached.pop()
-            hit = linked(member, waiting)
-            found, waiting = waiting[hit], waiting[~hit]
-            reached.extend(found.tolist())
-            yield from ((member, int(other)) for other in found)
+        done = 0
+        while done < len(reached) and len(waiting):
+            hit = linked(reached[done], waiting)
+            reached.extend(waiting[hit].tolist())
+            waiting = waiting[~hit]
+            done += 1
+        if len(reached) > 1:
+            yield np.array(reached)
 
 
-def _edges(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pd.DataFrame:
-    a, b = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
-    return pd.DataFrame({"src": ids[a], "dst": ids[b]})
+def _stars(ids: np.ndarray, found: Iterator[np.ndarray]) -> pd.DataFrame:
+    """Edges from the smallest id of each set to the others.
+
+    Groups with much the same members give much the same edges, which collapse.
+    """
+    sets = [np.sort(ids[members]) for members in found]
+    if not sets:
+        return pd.DataFrame({"src": ids[:0], "dst": ids[:0]})
+    hubs = np.repeat([s[0] for s in sets], [len(s) - 1 for s in sets])
+    return pd.DataFrame({"src": hubs, "dst": np.concatenate([s[1:] for s in sets])}).drop_duplicates()
 
 
 def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges between members of a posting list whose signatures agree in ``MATCHES`` coordinates."""
-    ids, pairs, start = [], [], 0
+    waiting: list[pd.DataFrame] = []
     for group in _groups(batches):
         marks = np.frombuffer(b"".join(group["marks"]), dtype=np.uint8).reshape(-1, COORDINATES)
         found = _search(len(marks), lambda i, others, m=marks: (m[others] == m[i]).sum(axis=1) >= MATCHES)
-        pairs.extend((start + a, start + b) for a, b in found)
-        ids.append(group["node"].to_numpy())
-        start += len(marks)
-        if start > 100_000:
-            yield _edges(np.concatenate(ids), pairs)
-            ids, pairs, start = [], [], 0
-    if ids:
-        yield _edges(np.concatenate(ids), pairs)
+        waiting.append(_stars(group["node"].to_numpy(), found))
+        if len(waiting) >= 2000:
+            yield pd.concat(waiting).drop_duplicates()
+            waiting = []
+    if waiting:
+        yield pd.concat(waiting).drop_duplicates()
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,7 +153,7 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             present[sets[i]] = 0
             return 100 * common >= PERCENT * (sizes[i] + sizes[others] - common)
 
-        yield _edges(group["node"].to_numpy(), list(_search(len(sizes), linked)))
+        yield _stars(group["node"].to_numpy(), _search(len(sizes), linked))
 
 
 def _in_parts(members: DataFrame, group: str, parts: Column, payload: str) -> DataFrame:
