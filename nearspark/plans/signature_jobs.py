@@ -161,7 +161,14 @@ def lsh_candidate_groups(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     return written
 
 
-def band_signature_files(spark: SparkSession, in_dir: str, out_dir: str, b: int = BANDS, r: int = ROWS_PER_BAND) -> DataFrame:
+def band_signature_files(
+    spark: SparkSession,
+    in_dir: str,
+    out_dir: str,
+    b: int = BANDS,
+    r: int = ROWS_PER_BAND,
+    name_pattern: str = sigsrc.FILE_NAME,
+) -> DataFrame:
     """The banding job on a folder of signature text files, with ``b`` bands of ``r`` rows (method 0).
 
     Writes ``<out_dir>/lines`` (each file's groups as text) and
@@ -169,7 +176,7 @@ def band_signature_files(spark: SparkSession, in_dir: str, out_dir: str, b: int
     returns ``file, doc_ids, n_buckets``.
     """
     scope = ("file",)
-    lines = sigsrc.read_signature_folder(spark, in_dir)
+    lines = sigsrc.read_signature_folder(spark, in_dir, name_pattern)
     cells = sigsrc.read_signatures(lines, scope, reject_negative=True, rejects_dir=f"{out_dir}/rejects")
     keys = banding.band_keys(banding.assign_bands(cells, r), scope)
     buckets = banding.bucket_concat_mod(keys, b, r, scope=scope, reject_negative_runs=False)

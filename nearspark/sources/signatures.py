@@ -108,14 +108,20 @@ def read_signatures(
     return parsed.select(*keep, *CELL_COLUMNS).join(failed, list(scope), "left_anti")
 
 
-def read_signature_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every text file in ``folder``: ``file`` (its name without suffix), ``line_no``, ``line``.
+FILE_NAME = r"([^/.]*)[^/]*$"
+
+
+def read_signature_folder(spark: SparkSession, folder: str, name_pattern: str = FILE_NAME) -> DataFrame:
+    """Lines of every text file in ``folder``: ``file``, ``line_no``, ``line``.
+
+    ``file`` is group 1 of ``name_pattern`` in the file's path, by default its
+    name without suffix; it must differ from file to file.
 
     LF, CR or CRLF ends a line.  Large files are read in blocks; a line's
     number is its place in the block after the lines of the blocks before.
     """
     raw = spark.read.text(folder).select(
-        F.regexp_extract("_metadata.file_name", r"^([^.]*)", 1).alias("file"),
+        F.regexp_extract("_metadata.file_path", name_pattern, 1).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
