@@ -81,8 +81,10 @@ def pair_overlap(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Pairs are unordered and deduplicated (smaller id first); a pair naming
     one document twice is dropped.  A document without rows has the empty set.
+    ``shingles`` may also hold whole sets, one row per document, in an array
+    column ``shingle_ids``.
     """
-    sets = shingle_sets(shingles)
+    sets = shingles if "shingle_ids" in shingles.columns else shingle_sets(shingles)
     left = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingle_ids").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingle_ids").alias("set_b"))
     empty = F.array().cast("array<bigint>")
@@ -135,13 +137,17 @@ def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(F.col("pos") <= keep).select("doc_id", "shingle_id", "n", "pos")
 
 
-def similarity_join(shingles: DataFrame, threshold: float, strict: bool = True) -> DataFrame:
+def similarity_join(
+    shingles: DataFrame, threshold: float, strict: bool = True, sets: DataFrame | None = None
+) -> DataFrame:
     """All pairs of documents whose Jaccard similarity passes ``threshold``.
 
     Exact: every pair with ``jaccard > threshold`` (``>=`` when ``strict`` is
     false) is returned, once, as ``doc_a < doc_b`` with ``n_common``,
     ``n_union``, ``jaccard`` and the rounded ``similarity``.  The threshold
     must be positive, since pairs with nothing in common are never compared.
+    ``sets`` are the same documents' sets (``doc_id, shingle_ids``) if they are
+    stored already; otherwise they are gathered from ``shingles``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
@@ -167,7 +173,7 @@ def similarity_join(shingles: DataFrame, threshold: float, strict: bool = True)
     need = F.ceil((F.col("n_a") + F.col("n_b")).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS))
     reach = F.col("c") + F.least(F.col("n_a") - F.col("i"), F.col("n_b") - F.col("j"))
     candidates = bounds.where(reach >= need).select("doc_a", "doc_b")
-    sets = shingle_sets(shingles)
+    sets = shingle_sets(shingles) if sets is None else sets
     left = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingle_ids").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingle_ids").alias("set_b"))
     verified = candidates.join(left, "doc_a").join(right, "doc_b")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from nearspark.operators import banding, candidates, components, corpus, minhash, similarity
 from nearspark.plans.tables import load
-from nearspark.session import checkpoint_root, scratch_path
+from nearspark.session import checkpoint_root, scratch_path, stored
+from nearspark.streaming.tables import merge_snapshot, newest_snapshot
 
 THRESHOLD = 0.3
 BANDS, ROWS_PER_BAND = 20, 5
@@ -38,6 +39,11 @@ def long_shingles(ids: DataFrame) -> DataFrame:
     return minhash.explode_ids(ids)
 
 
+def whole_sets(ids: DataFrame) -> DataFrame:
+    """Shingle id arrays as sets for the similarity operators: ``doc_id, shingle_ids``."""
+    return ids.select("doc_id", F.col("ids").alias("shingle_ids"))
+
+
 def signature_arrays(ids: DataFrame) -> DataFrame:
     """MinHash signature arrays of the documents with at least one shingle.
 
@@ -68,9 +74,19 @@ def _document_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialise(with_shingle_ids(load(spark, tables_dir, "documents").select("doc_id", "text"), "text"))
 
 
+def update_current_documents(spark: SparkSession, rows: DataFrame, table_dir: str, run: int) -> DataFrame:
+    """Upsert fetched rows into the stored table of current documents and return it.
+
+    ``run`` numbers the updates of ``table_dir`` from 0.  An update that was
+    stopped is repeated under its number; rows merged before change nothing.
+    """
+    merge_snapshot(rows.select(*CORPUS_COLUMNS), table_dir, run, corpus.latest_versions)
+    return newest_snapshot(spark, table_dir)
+
+
 def corpus_latest_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all fetched rows into one current row per document (newest fetch wins)."""
-    return current_documents(spark, tables_dir)
+    """Merge all fetched rows into a new table with one current row per document (newest fetch wins)."""
+    return update_current_documents(spark, load(spark, tables_dir, "corpus_docs"), scratch_path(spark, "current-documents"), 0)
 
 
 def shingle_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +116,7 @@ def candidate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_candidates(ids: DataFrame, cands: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Keep candidate pairs whose exact Jaccard is strictly above ``threshold``."""
-    scored = similarity.pair_jaccard(long_shingles(ids), cands.select("doc_a", "doc_b"))
+    scored = similarity.pair_jaccard(whole_sets(ids), cands.select("doc_a", "doc_b"))
     return (
         cands.join(scored, ["doc_a", "doc_b"])
         .where(F.col("jaccard") > threshold)
@@ -121,7 +137,7 @@ def documents_verified_pairs_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _truth(ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    return similarity.similarity_join(long_shingles(ids), threshold)
+    return similarity.similarity_join(long_shingles(ids), threshold, sets=whole_sets(ids))
 
 
 def _one_row(df: DataFrame) -> DataFrame:
@@ -203,12 +219,28 @@ def candidate_recall_by_similarity_job(spark: SparkSession, tables_dir: str) ->
 
 
 def near_duplicate_clusters(ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Connected components of documents linked by Jaccard above ``threshold``: ``doc_id, cluster_id``."""
-    links = similarity.similarity_join(long_shingles(ids), threshold).select(
-        F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")
-    )
+    """Connected components of documents linked by Jaccard above ``threshold``: ``doc_id, cluster_id``.
+
+    Documents with equal shingle sets are represented by the smallest id among
+    them, so thousands of copies of a text are compared as one document and
+    follow its cluster.  Documents without any link get no row.
+    """
+    set_key = F.sha2(F.array_join(F.array_sort("ids"), ","), 256)
+    keyed = materialise(ids.where(F.col("doc_id").isNotNull() & (F.size("ids") > 0)).select("doc_id", set_key.alias("set_key")))
+    repeated = keyed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = stored(repeated.where("first_id < last_id").select("set_key", "first_id"), "repeated-sets")
+    members = materialise(keyed.join(repeated, "set_key", "left").select("doc_id", "first_id"))
+
+    copies = members.where(F.col("doc_id") > F.col("first_id"))
+    distinct = materialise(ids.join(copies, "doc_id", "left_anti"))
+    links = _truth(distinct, threshold).select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
     labels = components.connected_components(links)
-    return labels.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster_id"))
+    return (
+        members.withColumn("node", F.coalesce("first_id", "doc_id"))
+        .join(labels, "node", "left")
+        .select("doc_id", F.coalesce("component", "first_id").alias("cluster_id"))
+        .where(F.col("cluster_id").isNotNull())
+    )
 
 
 def near_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,12 +320,12 @@ def signature_index_merge(spark: SparkSession, rows: DataFrame, out_dir: str) ->
     latest = corpus.latest_versions(rows)
     initial = minhash.explode_signatures(signature_arrays(with_shingle_ids(earliest, "body")))
     initial.write.mode("overwrite").parquet(f"{out_dir}/initial")
-    stored = spark.read.parquet(f"{out_dir}/initial")
+    before = spark.read.parquet(f"{out_dir}/initial")
     changed = latest.join(
         earliest.select("doc_id", F.col("fetched_at").alias("stored_at")), "doc_id"
     ).where(F.col("fetched_at") > F.col("stored_at"))
     updates = minhash.explode_signatures(signature_arrays(with_shingle_ids(changed, "body")))
-    merged = stored.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(updates)
+    merged = before.join(changed.select("doc_id"), "doc_id", "left_anti").unionByName(updates)
     merged.write.mode("overwrite").parquet(f"{out_dir}/merged")
     return spark.read.parquet(f"{out_dir}/merged")
 

@@ -18,7 +18,15 @@ from nearspark.operators import candidates, corpus, minhash, similarity
 from nearspark.operators.pairs import pairs_within_groups
 from nearspark.plans import signature_jobs
 from nearspark.sources import signatures as sigsrc
-from nearspark.streaming.tables import TOMBSTONE, read_appended, read_before, read_latest_per_key, write_epoch
+from nearspark.streaming.tables import (
+    TOMBSTONE,
+    merge_snapshot,
+    newest_snapshot,
+    read_appended,
+    read_before,
+    read_latest_per_key,
+    write_epoch,
+)
 
 CELLS_SCHEMA = "batch_id bigint, line_no bigint, row_id bigint, doc_id bigint, signature bigint"
 QUARANTINE_SCHEMA = "batch_id bigint, line_no bigint, line string"
@@ -117,26 +125,20 @@ def read_candidate_groups(spark: SparkSession, out_root: str) -> DataFrame:
 def start_latest_documents(docs: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving document rows into a current-version table (newest fetch wins).
 
-    Each micro-batch appends its newest row per document; readers keep the
-    newest fetch per document over all micro-batches, so late older versions
+    Each micro-batch is merged into the stored table, so late older versions
     and re-sent rows never replace a newer row.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(corpus.latest_versions(batch), out_root, epoch_id)
+        merge_snapshot(batch, out_root, epoch_id, corpus.latest_versions)
 
     return _start(docs, checkpoint, sink, trigger)
 
 
 def read_latest_documents(spark: SparkSession, out_root: str) -> DataFrame:
     """The current table: one row per document, its newest fetch."""
-    return corpus.latest_versions(read_appended(spark, out_root, DOC_SCHEMA))
-
-
-def compact_latest_documents(spark: SparkSession, out_root: str, target: str) -> DataFrame:
-    """Write the merged current table to ``target`` (one row per document) and return it."""
-    read_latest_documents(spark, out_root).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current = newest_snapshot(spark, out_root)
+    return spark.createDataFrame([], DOC_SCHEMA) if current is None else current
 
 
 def start_resent_row_dedup(docs: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -312,12 +314,16 @@ def start_bucket_index_upsert(
 ) -> StreamingQuery:
     """Keep a whole-band LSH bucket index of current documents up to date.
 
-    Each micro-batch writes, for the newest version of every document it
-    holds, that version's band buckets (or a tombstone when its body has no
-    shingles).  Readers keep the rows of each document's newest fetch, so a
-    new version replaces all of a document's rows and late older versions
-    change nothing.
+    Each micro-batch takes the newest version of every document it holds and
+    merges that version's band buckets (or a tombstone when its body has no
+    shingles) into the stored index.  A new version replaces all of a
+    document's rows and late older versions change nothing.
     """
+    by_doc = Window.partitionBy("doc_id")
+
+    def newest_only(rows: DataFrame) -> DataFrame:
+        newest = rows.withColumn("newest", F.max("fetched_at").over(by_doc)).where(F.col("fetched_at") == F.col("newest"))
+        return newest.drop("newest").distinct()
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         newest = corpus.latest_versions(batch.select("doc_id", "body", "fetched_at"))
@@ -329,14 +335,14 @@ def start_bucket_index_upsert(
             "doc_id", F.lit(None).cast("bigint").alias("band"), F.lit(None).cast("bigint").alias("bucket"),
             F.lit(True).alias(TOMBSTONE), "fetched_at",
         )
-        write_epoch(stamped.unionByName(empty), out_root, epoch_id)
+        merge_snapshot(stamped.unionByName(empty), out_root, epoch_id, newest_only)
 
     return _start(docs, checkpoint, sink, trigger)
 
 
 def read_bucket_index(spark: SparkSession, out_root: str) -> DataFrame:
     """Current index: the band buckets of each document's newest version."""
-    rows = read_appended(spark, out_root, INDEX_SCHEMA + f", {TOMBSTONE} boolean, fetched_at timestamp")
-    newest = rows.groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at"))
-    current = rows.join(newest, ["doc_id", "fetched_at"]).where(~F.col(TOMBSTONE))
-    return current.select("doc_id", "band", "bucket").distinct()
+    index = newest_snapshot(spark, out_root)
+    if index is None:
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    return index.where(~F.col(TOMBSTONE)).select("doc_id", "band", "bucket")

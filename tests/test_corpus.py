@@ -54,3 +54,22 @@ def test_dedup_keeps_smallest_id_per_cluster(spark, scratch):
     assert dropped == [(2, 1)]
     again = corpus_jobs.dedup_corpus(spark, kept, scratch + "-again")
     assert again.count() == kept.count()
+
+
+def test_copies_follow_the_cluster_of_one_of_them(spark):
+    # 3,000 copies of one text, a similar text with a smaller id, a pair of copies and two texts alone.
+    ids = [(i, [1, 2, 3, 4] if i % 2 else [4, 3, 2, 1]) for i in range(10, 3010)]
+    ids += [(5, [1, 2, 3, 9]), (6, [50, 51]), (7, [51, 50]), (8, [60]), (9, [])]
+    df = spark.createDataFrame(ids, "doc_id bigint, ids array<bigint>")
+    got = {r.doc_id: r.cluster_id for r in corpus_jobs.near_duplicate_clusters(df).collect()}
+    assert got == {5: 5, 6: 6, 7: 6} | dict.fromkeys(range(10, 3010), 5)
+
+
+def test_current_documents_are_updated_in_place(spark, scratch):
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    table = f"{scratch}/current"
+    corpus_jobs.update_current_documents(spark, rows.where("doc_id < 4 and hour(fetched_at) < 5"), table, 0)
+    want = sorted(map(str, corpus.latest_versions(rows).collect()))
+    for run in (1, 1, 2):  # new rows, the same update repeated, and rows that are all known
+        got = corpus_jobs.update_current_documents(spark, rows, table, run)
+        assert sorted(map(str, got.collect())) == want
