@@ -147,6 +147,19 @@ def bucket_per_cell(banded: DataFrame, method: int, b: int, r: int, modulus: int
     return banded.select(*keep, bucket)
 
 
+def bucket_by_methods(banded: DataFrame, methods: Sequence[int], b: int, r: int, modulus: int | None = None) -> DataFrame:
+    """Several per-cell methods in one pass: a row per cell and method, with ``method`` and ``bucket``."""
+    p = bucket_modulus(b, r, modulus)
+    buckets = [
+        F.struct(
+            F.lit(m).cast("bigint").alias("method"), _per_cell_bucket(m, F.col("signature"), p).cast("bigint").alias("bucket")
+        )
+        for m in methods
+    ]
+    keep = [c for c in banded.columns if c not in ("row_id", "signature")]
+    return banded.select(*keep, F.inline(F.array(*buckets)))
+
+
 def bucket_rotate_xor(banded: DataFrame, b: int, r: int, modulus: int | None = None) -> DataFrame:
     """Method 1 (see :func:`bucket_per_cell`)."""
     return bucket_per_cell(banded, 1, b, r, modulus)

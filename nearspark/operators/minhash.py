@@ -103,7 +103,7 @@ def minhash_coefficients(num_hashes: int = DEFAULT_NUM_HASHES, seed: int = DEFAU
 
 
 def _hash_value(shingle: Column, a: int, b: int) -> Column:
-    return (F.lit(a).cast("bigint") * (shingle % MERSENNE_PRIME) + F.lit(b).cast("bigint")) % MERSENNE_PRIME
+    return (F.lit(a).cast("bigint") * F.pmod(shingle, F.lit(MERSENNE_PRIME)) + F.lit(b).cast("bigint")) % MERSENNE_PRIME
 
 
 def _hasher(a: int, b: int):

@@ -138,7 +138,11 @@ def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
 
 
 def similarity_join(
-    shingles: DataFrame, threshold: float, strict: bool = True, sets: DataFrame | None = None
+    shingles: DataFrame,
+    threshold: float,
+    strict: bool = True,
+    sets: DataFrame | None = None,
+    touching: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs of documents whose Jaccard similarity passes ``threshold``.
 
@@ -147,18 +151,27 @@ def similarity_join(
     ``n_union``, ``jaccard`` and the rounded ``similarity``.  The threshold
     must be positive, since pairs with nothing in common are never compared.
     ``sets`` are the same documents' sets (``doc_id, shingle_ids``) if they are
-    stored already; otherwise they are gathered from ``shingles``.
+    stored already; otherwise they are gathered from ``shingles``.  With
+    ``touching`` (doc_id) only pairs with at least one of its documents are
+    looked for, through the prefix shingles that these documents have.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     t = float(threshold)
     prefixes = prefix_tokens(shingles, t)
-
-    def length_filter(left: Column, right: Column) -> Column:
+    carry = ["n", "pos"]
+    if touching is not None:
+        asked = touching.select("doc_id").distinct().withColumn("asked", F.lit(True))
+        prefixes = stored(prefixes.join(asked, "doc_id", "left").fillna(False, ["asked"]), "prefixes")
+        prefixes = prefixes.join(prefixes.where("asked").select("shingle_id").distinct(), "shingle_id", "left_semi")
+        carry.append("asked")
+
+    def may_match(left: Column, right: Column) -> Column:
         na, nb = left["n"].cast("double"), right["n"].cast("double")
-        return (nb >= na * t - _EPS) & (na >= nb * t - _EPS)
+        fits = (nb >= na * t - _EPS) & (na >= nb * t - _EPS)
+        return fits if touching is None else fits & (left["asked"] | right["asked"])
 
-    shared = pairs_within_groups(prefixes, ["shingle_id"], "doc_id", carry=["n", "pos"], condition=length_filter)
+    shared = pairs_within_groups(prefixes, ["shingle_id"], "doc_id", carry=carry, condition=may_match)
     # Positional bound: with c shared prefix shingles, the last of them at
     # ranks (i, j), every other shared shingle comes later in both orders,
     # so the overlap is at most c + min(n_a - i, n_b - j).  A pair below the
@@ -188,6 +201,37 @@ def similarity_join(
     return scored.where(passes).withColumn("similarity", rounded_similarity("jaccard"))
 
 
+def containment_join(shingles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a document and a larger one that holds more than ``threshold`` of its shingles.
+
+    Exact: ``part_id, whole_id, n_common, n_part, containment``.  ``sets`` are the
+    documents' sets (``doc_id, shingle_ids``) and ``shingles`` the same as long
+    rows.  A part shares one of its ``n - ceil(threshold * n) + 1`` rarest
+    shingles with every whole, so only those are looked up among all sets.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie in (0, 1)")
+    rare = prefix_tokens(shingles, threshold).select("shingle_id", F.col("doc_id").alias("part_id"), F.col("n").alias("n_part"))
+    postings = sets.select(
+        F.col("doc_id").alias("whole_id"), F.size("shingle_ids").alias("n_whole"), F.explode("shingle_ids").alias("shingle_id")
+    )
+    met = rare.join(postings, "shingle_id").where("n_part < n_whole").select("part_id", "whole_id").distinct()
+    part = sets.select(F.col("doc_id").alias("part_id"), F.col("shingle_ids").alias("part"))
+    whole = sets.select(F.col("doc_id").alias("whole_id"), F.col("shingle_ids").alias("whole"))
+    return (
+        met.join(part, "part_id")
+        .join(whole, "whole_id")
+        .select(
+            "part_id",
+            "whole_id",
+            F.size(F.array_intersect("part", "whole")).cast("bigint").alias("n_common"),
+            F.size("part").cast("bigint").alias("n_part"),
+        )
+        .withColumn("containment", F.col("n_common") / F.col("n_part"))
+        .where(F.col("containment") > float(threshold))
+    )
+
+
 def similar_pairs(shingles: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Pairs ``doc_a < doc_b`` with Jaccard strictly above ``threshold`` and their rounded similarity."""
     return similarity_join(shingles, threshold).select("doc_a", "doc_b", "similarity")

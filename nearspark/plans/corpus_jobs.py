@@ -8,18 +8,22 @@ propose candidate pairs, which exact Jaccard similarity verifies.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearspark.operators import banding, candidates, components, corpus, minhash, similarity
 from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root, scratch_path, stored
+from nearspark.sources import updates
 from nearspark.streaming.tables import merge_snapshot, newest_snapshot
 
 THRESHOLD = 0.3
+CONTAINED = 0.8
 BANDS, ROWS_PER_BAND = 20, 5
+LARGE_MODULUS = 2147483647
 SWEEP_SHAPES = ((10, 10), (20, 5), (25, 4), (50, 2))
 CORPUS_COLUMNS = ["doc_id", "origin", "lang", "body", "fetched_at", "ingested_at"]
 
@@ -130,6 +134,14 @@ def verified_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verify_candidates(ids, _lsh_candidates(ids))
 
 
+def verified_pairs_large_modulus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified pairs whose candidates come from method-0 buckets over a modulus of 31 bits."""
+    ids = _current_ids(spark, tables_dir)
+    keys = minhash.band_keys_of_arrays(signature_arrays(ids), ROWS_PER_BAND)
+    buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, LARGE_MODULUS, reject_negative_runs=False)
+    return verify_candidates(ids, candidates.candidate_pairs(buckets))
+
+
 def documents_verified_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate pairs of the ``documents`` table: whole-band LSH candidates verified above 0.3."""
     ids = _document_ids(spark, tables_dir)
@@ -218,6 +230,20 @@ def candidate_recall_by_similarity_job(spark: SparkSession, tables_dir: str) ->
     ).withColumn("recall", F.col("n_found") / F.col("n_pairs"))
 
 
+def _copies(ids: DataFrame) -> DataFrame:
+    """``doc_id, first_id`` of all documents with shingles: the smallest id with the same set, null if no other has it."""
+    set_key = F.sha2(F.array_join(F.array_sort("ids"), ","), 256)
+    keyed = materialise(ids.where(F.col("doc_id").isNotNull() & (F.size("ids") > 0)).select("doc_id", set_key.alias("set_key")))
+    repeated = keyed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = stored(repeated.where("first_id < last_id").select("set_key", "first_id"), "repeated-sets")
+    return materialise(keyed.join(repeated, "set_key", "left").select("doc_id", "first_id"))
+
+
+def _without_copies(ids: DataFrame, members: DataFrame) -> DataFrame:
+    """``ids`` with one document of each set, going by ``members`` (see :func:`_copies`)."""
+    return materialise(ids.join(members.where(F.col("doc_id") > F.col("first_id")), "doc_id", "left_anti"))
+
+
 def near_duplicate_clusters(ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Connected components of documents linked by Jaccard above ``threshold``: ``doc_id, cluster_id``.
 
@@ -225,15 +251,8 @@ def near_duplicate_clusters(ids: DataFrame, threshold: float = THRESHOLD) -> Dat
     them, so thousands of copies of a text are compared as one document and
     follow its cluster.  Documents without any link get no row.
     """
-    set_key = F.sha2(F.array_join(F.array_sort("ids"), ","), 256)
-    keyed = materialise(ids.where(F.col("doc_id").isNotNull() & (F.size("ids") > 0)).select("doc_id", set_key.alias("set_key")))
-    repeated = keyed.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = stored(repeated.where("first_id < last_id").select("set_key", "first_id"), "repeated-sets")
-    members = materialise(keyed.join(repeated, "set_key", "left").select("doc_id", "first_id"))
-
-    copies = members.where(F.col("doc_id") > F.col("first_id"))
-    distinct = materialise(ids.join(copies, "doc_id", "left_anti"))
-    links = _truth(distinct, threshold).select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    members = _copies(ids)
+    links = _truth(_without_copies(ids, members), threshold).select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
     labels = components.connected_components(links)
     return (
         members.withColumn("node", F.coalesce("first_id", "doc_id"))
@@ -270,6 +289,106 @@ def cluster_size_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.groupBy("n_docs").agg(F.count(F.lit(1)).alias("n_clusters"))
 
 
+def contained_documents(ids: DataFrame, threshold: float = CONTAINED) -> DataFrame:
+    """Documents with more than ``threshold`` of their shingles in a larger document.
+
+    Returns ``part_id, whole_id, n_common, n_part, containment``.  Documents with
+    equal sets are compared as one and get the same rows; they don't contain each other.
+    """
+    members = _copies(ids)
+    distinct = _without_copies(ids, members)
+    pairs = similarity.containment_join(long_shingles(distinct), whole_sets(distinct), threshold)
+    for end in ("part_id", "whole_id"):
+        same = members.select(F.coalesce("first_id", "doc_id").alias(end), F.col("doc_id").alias("_own"))
+        pairs = pairs.join(same, end).drop(end).withColumnRenamed("_own", end)
+    return pairs.select("part_id", "whole_id", "n_common", "n_part", "containment")
+
+
+def contained_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current documents that lie largely inside a longer one, such as excerpts."""
+    return contained_documents(_current_ids(spark, tables_dir))
+
+
+def version_similarity(rows: DataFrame) -> DataFrame:
+    """How much every refetched document changed since the version fetched before it.
+
+    ``rows`` holds ``doc_id, fetched_at, body``; rows equal in the first two are
+    copies.  Returns ``doc_id, fetched_at, previous_fetched_at, n_added,
+    n_removed, jaccard`` by distinct shingles, a row for each version but a
+    document's first.  Only texts of documents with several versions are read in full.
+    """
+    before = F.lag("fetched_at").over(Window.partitionBy("doc_id").orderBy("fetched_at"))
+    steps = rows.select("doc_id", "fetched_at").distinct().withColumn("previous_fetched_at", before)
+    steps = stored(steps.where(F.col("previous_fetched_at").isNotNull()), "version-steps")
+    needed = steps.select("doc_id", F.explode(F.array("fetched_at", "previous_fetched_at")).alias("fetched_at")).distinct()
+    texts = rows.join(needed, ["doc_id", "fetched_at"], "left_semi").dropDuplicates(["doc_id", "fetched_at"])
+    version = F.struct("doc_id", "fetched_at").alias("version")
+    sets = materialise(minhash.with_shingle_id_arrays(texts.select(version, "body"), "body", "version").select("doc_id.*", "ids"))
+    old = sets.select("doc_id", F.col("fetched_at").alias("previous_fetched_at"), F.col("ids").alias("old"))
+    common = F.size(F.array_intersect("ids", "old")).cast("bigint")
+    counted = steps.join(sets, ["doc_id", "fetched_at"]).join(old, ["doc_id", "previous_fetched_at"]).select(
+        "doc_id",
+        "fetched_at",
+        "previous_fetched_at",
+        (F.size("ids") - common).alias("n_added"),
+        (F.size("old") - common).alias("n_removed"),
+        common.alias("n_common"),
+    )
+    jaccard = similarity.jaccard_from_overlap(F.col("n_common"), F.col("n_common") + F.col("n_added") + F.col("n_removed"))
+    return counted.withColumn("jaccard", jaccard).drop("n_common")
+
+
+def version_similarity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of every refetched document against its previous version."""
+    return version_similarity(load(spark, tables_dir, "corpus_docs").select("doc_id", "fetched_at", "body"))
+
+
+def merge_similar_pairs(spark: SparkSession, rows: DataFrame, table_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Apply fetched rows to the stored pairs of similar documents in ``table_dir`` and return all pairs.
+
+    ``rows`` holds ``doc_id, fetched_at, body``.  Only documents that are new or
+    have a newer version lose their old pairs and are compared with the others;
+    older versions and rows merged before change nothing.  A call that was stopped
+    can be repeated.  The table holds each update's pairs and shingle sets.
+    """
+    finished = updates.finished_updates(spark, table_dir)
+    newest = corpus.latest_versions(rows.select("doc_id", "fetched_at", "body"))
+    if finished:
+        known = spark.read.parquet(f"{table_dir}/sets/update={finished[-1]}")
+        have = known.select("doc_id", F.col("fetched_at").alias("known_at"))
+        newer = F.col("known_at").isNull() | (F.col("fetched_at") > F.col("known_at"))
+        newest = newest.join(have, "doc_id", "left").where(newer).drop("known_at")
+    version = F.struct("doc_id", "fetched_at").alias("version")
+    changed = minhash.with_shingle_id_arrays(newest.select(version, "body"), "body", "version").select("doc_id.*", "ids")
+    changed = stored(changed, "changed-documents")
+    update = updates.next_update(finished)
+    sets = changed if not finished else known.join(changed, "doc_id", "left_anti").unionByName(changed)
+    sets.write.parquet(f"{table_dir}/sets/update={update}")
+    sets = spark.read.parquet(f"{table_dir}/sets/update={update}")
+    pairs = similarity.similarity_join(
+        long_shingles(sets), threshold, sets=whole_sets(sets), touching=changed if finished else None
+    ).select("doc_a", "doc_b", "similarity")
+    if finished:
+        kept = spark.read.parquet(f"{table_dir}/pairs/update={finished[-1]}")
+        for end in ("doc_a", "doc_b"):
+            kept = kept.join(changed.select(F.col("doc_id").alias(end)), end, "left_anti")
+        pairs = pairs.unionByName(kept)
+    pairs.write.parquet(f"{table_dir}/pairs/update={update}")
+    updates.finish_update(spark, table_dir, update)
+    return spark.read.parquet(f"{table_dir}/pairs/update={update}")
+
+
+def similar_pairs_merge_job(
+    spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Similar current documents: pairs of the rows that arrived before ``cut``, then updated with the others."""
+    rows = load(spark, tables_dir, "corpus_docs")
+    early = F.col("ingested_at") < F.lit(cut)
+    table = scratch_path(spark, "similar-pairs")
+    merge_similar_pairs(spark, rows.where(early), table)
+    return merge_similar_pairs(spark, rows.where(~early), table)
+
+
 def dedup_corpus(spark: SparkSession, docs: DataFrame, out_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Write the corpus with near duplicates removed, one document kept per cluster.
 

@@ -20,7 +20,7 @@ from nearspark.operators import candidates, learning, minhash, similarity
 from nearspark.plans.tables import load
 from nearspark.session import scratch_path, stored
 from nearspark.sources import textout
-from nearspark.sources.shingles import read_shingle_matrix
+from nearspark.sources.shingles import read_shingle_files, read_shingle_matrix
 
 EXACT_JOB_DOCS = 229
 THRESHOLD = 0.3
@@ -42,6 +42,18 @@ def read_shingle_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _matrix(spark, tables_dir)
 
 
+def write_signature_files(spark: SparkSession, matrix_dir: str, out_dir: str) -> DataFrame:
+    """Read a shingle matrix from text files and write its MinHash signatures as text the banding job reads.
+
+    Returns ``doc_id, row_id, line``.  All files of ``out_dir`` hold one signature matrix.
+    """
+    signatures = minhash.minhash_signatures(read_shingle_files(spark, matrix_dir))
+    line = F.format_string("((%d, %d), %d)", "row_id", "doc_id", "signature")
+    lines = stored(signatures.select("doc_id", "row_id", line.alias("line")), "signature-lines")
+    lines.select("line").write.text(out_dir)
+    return lines
+
+
 def select_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matrix rows of the exact job's documents ``0 .. 228``."""
     return similarity.select_documents(_matrix(spark, tables_dir), EXACT_JOB_DOCS)

@@ -16,7 +16,7 @@ from nearspark.operators import banding, candidates, components
 from nearspark.plans.tables import load
 from nearspark.session import scratch_path, stored
 from nearspark.sources import signatures as sigsrc
-from nearspark.sources import textout
+from nearspark.sources import textout, updates
 
 BANDS = 20
 ROWS_PER_BAND = 5
@@ -55,15 +55,26 @@ def read_signatures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signature_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Load signature files into one typed cell table, setting aside files that fail to parse.
 
-    Writes ``<out_dir>/cells`` (every line of every clean file) and
-    ``<out_dir>/rejects`` (each failed file's first bad line number and
-    text), replacing earlier output, so a rerun after a stop yields the same
-    tables with no row twice.  Returns the cell table.
+    Adds to ``<out_dir>/cells`` (every line of every clean file) and
+    ``<out_dir>/rejects`` (each failed file's first bad line number and text).
+    Files that an earlier call has finished are skipped, so calling it again
+    after a stop, or with more files, continues where the table stands and no
+    row comes twice.  Returns the whole cell table.
     """
-    cells = sigsrc.read_signatures(lines, SCOPE).select("batch_id", "line_no", "row_id", "doc_id", "signature")
-    cells.write.mode("overwrite").parquet(f"{out_dir}/cells")
-    sigsrc.signature_rejects(lines, SCOPE).write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/cells")
+    finished = updates.finished_updates(spark, out_dir)
+
+    def written(table: str) -> DataFrame:
+        return spark.read.parquet(f"{out_dir}/{table}").where(F.col("update").isin(finished)).drop("update")
+
+    if finished:
+        known = written("cells").select("batch_id").union(written("rejects").select("batch_id")).distinct()
+        lines = lines.join(stored(known, "known-batches"), "batch_id", "left_anti")
+    update = updates.next_update(finished)
+    cells = sigsrc.read_signatures(lines, SCOPE, rejects_dir=f"{out_dir}/rejects/update={update}")
+    cells.select("batch_id", "line_no", "row_id", "doc_id", "signature").write.parquet(f"{out_dir}/cells/update={update}")
+    updates.finish_update(spark, out_dir, update)
+    finished.append(update)
+    return written("cells")
 
 
 def signature_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,14 +222,7 @@ def write_candidate_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _per_cell_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    banded = _banded(spark, tables_dir)
-    per_method = [
-        banding.bucket_per_cell(banded, m, BANDS, ROWS_PER_BAND).withColumn("method", F.lit(m).cast("bigint"))
-        for m in (1, 2, 3, 4)
-    ]
-    buckets = per_method[0]
-    for more in per_method[1:]:
-        buckets = buckets.unionByName(more)
+    buckets = banding.bucket_by_methods(_banded(spark, tables_dir), (1, 2, 3, 4), BANDS, ROWS_PER_BAND)
     return candidates.bucket_members(buckets, ("batch_id", "method"))
 
 
@@ -242,14 +246,7 @@ def bucket_method_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def self_collision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose own cells share a bucket within a band, per file and per-cell method."""
-    banded = _banded(spark, tables_dir)
-    per_method = [
-        banding.bucket_per_cell(banded, m, BANDS, ROWS_PER_BAND).withColumn("method", F.lit(m).cast("bigint"))
-        for m in (1, 2, 3, 4)
-    ]
-    buckets = per_method[0]
-    for more in per_method[1:]:
-        buckets = buckets.unionByName(more)
+    buckets = banding.bucket_by_methods(_banded(spark, tables_dir), (1, 2, 3, 4), BANDS, ROWS_PER_BAND)
     repeats = (
         buckets.groupBy("batch_id", "method", "band", "doc_id", "bucket")
         .agg(F.count(F.lit(1)).alias("n"))

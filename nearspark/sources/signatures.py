@@ -25,7 +25,7 @@ def _field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def _integer_field(fields: Column, i: int) -> Column:
+def integer_field(fields: Column, i: int) -> Column:
     """Field ``i`` as a BIGINT, or null when it is missing, not decimal or too big."""
     f = _field(fields, i)
     return F.when(f.rlike(INTEGER_PATTERN), f.try_cast("bigint"))
@@ -42,7 +42,7 @@ def parse_signature_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     fields = F.split(F.translate(F.col(line_col), "() ", ""), ",")
     parsed = lines.withColumn("_fields", fields).select(
         "*",
-        *[_integer_field(F.col("_fields"), i).alias(name) for i, name in enumerate(CELL_COLUMNS)],
+        *[integer_field(F.col("_fields"), i).alias(name) for i, name in enumerate(CELL_COLUMNS)],
     )
     is_bad = (F.size("_fields") < 3) | F.col("row_id").isNull() | F.col("doc_id").isNull() | F.col("signature").isNull()
     return parsed.withColumn("is_bad", is_bad).drop("_fields")

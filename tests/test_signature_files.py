@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from nearspark.operators import learning, pairs
+from nearspark.operators import banding, learning, pairs
 from nearspark.plans import signature_jobs
 from nearspark.sources import signatures
 
@@ -38,3 +38,11 @@ def test_pairs_of_a_large_group_are_listed_once_by_many_tasks(spark):
 def test_no_labelled_pairs_give_one_row_without_a_threshold(spark):
     none = spark.createDataFrame([(0.5, None)], "jaccard double, is_duplicate boolean")
     assert [tuple(r) for r in learning.learn_threshold(none).collect()] == [(None, None, None, None, 0, 0)]
+
+
+def test_all_per_cell_methods_in_one_pass_give_the_same_buckets(spark):
+    cells = spark.range(300).selectExpr("1 + id % 10 as row_id", "id % 30 as doc_id", "id * 7919 as signature")
+    banded = banding.assign_bands(cells, 5)
+    got = sorted(map(tuple, banding.bucket_by_methods(banded, (1, 2, 3, 4), 20, 5).select("method", "doc_id", "band", "bucket").collect()))
+    want = [(m, *r) for m in (1, 2, 3, 4) for r in banding.bucket_per_cell(banded, m, 20, 5).select("doc_id", "band", "bucket").collect()]
+    assert got == sorted(want)
