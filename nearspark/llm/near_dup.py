@@ -74,19 +74,26 @@ def _describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["n_shingles", "set_key", "pairs", "marks"])
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Consecutive rows with equal ``part`` from batches sorted by it."""
-    held: list[pd.DataFrame] = []
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """Columns of consecutive rows with equal ``part`` from batches sorted by it."""
+    held: list[dict[str, np.ndarray]] = []
+
+    def whole() -> dict[str, np.ndarray]:
+        return held[0] if len(held) == 1 else {c: np.concatenate([h[c] for h in held]) for c in held[0]}
+
     for batch in batches:
-        part = batch["part"].to_numpy()
-        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), len(part)]
+        columns = {c: batch[c].to_numpy() for c in batch.columns}
+        part = columns["part"]
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
         for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and held[0]["part"].iloc[0] != part[a]:
-                yield pd.concat(held) if len(held) > 1 else held[0]
+            if a == b:
+                continue
+            if held and held[0]["part"][0] != part[a]:
+                yield whole()
                 held = []
-            held.append(batch.iloc[a:b])
+            held.append({c: values[a:b] for c, values in columns.items()})
     if held:
-        yield pd.concat(held) if len(held) > 1 else held[0]
+        yield whole()
 
 
 def _search(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
@@ -107,53 +114,65 @@ def _search(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Itera
             yield np.array(reached)
 
 
-def _stars(ids: np.ndarray, found: Iterator[np.ndarray]) -> pd.DataFrame:
-    """Edges from the smallest id of each set to the others.
+def _stars(groups: Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]) -> Iterator[pd.DataFrame]:
+    """Edges from the smallest id of each linked set to the others, for groups of ids and their sets.
 
     Groups with much the same members give much the same edges, which collapse.
     """
-    sets = [np.sort(ids[members]) for members in found]
-    if not sets:
-        return pd.DataFrame({"src": ids[:0], "dst": ids[:0]})
-    hubs = np.repeat([s[0] for s in sets], [len(s) - 1 for s in sets])
-    return pd.DataFrame({"src": hubs, "dst": np.concatenate([s[1:] for s in sets])}).drop_duplicates()
+    hubs: list[np.ndarray] = []
+    others: list[np.ndarray] = []
+
+    def edges() -> pd.DataFrame:
+        return pd.DataFrame({"src": np.concatenate(hubs), "dst": np.concatenate(others)}).drop_duplicates()
+
+    for ids, found in groups:
+        for members in found:
+            own = np.sort(ids[members])
+            hubs.append(np.repeat(own[:1], len(own) - 1))
+            others.append(own[1:])
+        if len(hubs) >= 10_000:
+            yield edges()
+            hubs, others = [], []
+    if hubs:
+        yield edges()
 
 
 def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges between members of a posting list whose signatures agree in ``MATCHES`` coordinates."""
-    waiting: list[pd.DataFrame] = []
-    for group in _groups(batches):
-        marks = np.frombuffer(b"".join(group["marks"]), dtype=np.uint8).reshape(-1, COORDINATES)
-        found = _search(len(marks), lambda i, others, m=marks: (m[others] == m[i]).sum(axis=1) >= MATCHES)
-        waiting.append(_stars(group["node"].to_numpy(), found))
-        if len(waiting) >= 2000:
-            yield pd.concat(waiting).drop_duplicates()
-            waiting = []
-    if waiting:
-        yield pd.concat(waiting).drop_duplicates()
+
+    def searched() -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
+        for group in _groups(batches):
+            marks = np.frombuffer(b"".join(group["marks"]), dtype=np.uint8).reshape(-1, COORDINATES)
+            yield group["node"], _search(len(marks), lambda i, others, m=marks: (m[others] == m[i]).sum(axis=1) >= MATCHES)
+
+    return _stars(searched())
 
 
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Edges between members of a family whose full shingle sets are similar enough."""
-    for group in _groups(batches):
-        sizes = group["shingles"].str.len().to_numpy() // 8
-        _, codes = np.unique(np.frombuffer(b"".join(group["shingles"]), dtype=np.uint64), return_inverse=True)
-        sets = np.split(codes, np.cumsum(sizes)[:-1])
-        present = np.zeros(codes.max() + 1, dtype=np.int32)
-        held = np.arange(len(sizes))  # members that `codes` and `starts` cover
-        starts = np.cumsum(sizes) - sizes
-
-        def linked(i: int, others: np.ndarray) -> np.ndarray:
-            nonlocal held, codes, starts
-            if 2 * len(others) < len(held):
-                held, codes = others, np.concatenate([sets[o] for o in others])
-                starts = np.cumsum(sizes[held]) - sizes[held]
-            present[sets[i]] = 1
-            common = np.add.reduceat(present[codes], starts)[np.searchsorted(held, others)]
-            present[sets[i]] = 0
-            return 100 * common >= PERCENT * (sizes[i] + sizes[others] - common)
-
-        yield _stars(group["node"].to_numpy(), _search(len(sizes), linked))
+    return _stars((group["node"], _similar_sets(group["shingles"])) for group in _groups(batches))
+
+
+def _similar_sets(shingles: np.ndarray) -> Iterator[np.ndarray]:
+    """The sets of members that similarity connects, from the shingles of each as bytes."""
+    sizes = np.array([len(s) // 8 for s in shingles])
+    _, codes = np.unique(np.frombuffer(b"".join(shingles), dtype=np.uint64), return_inverse=True)
+    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    present = np.zeros(codes.max() + 1, dtype=np.int32)
+    held = np.arange(len(sizes))  # members that `codes` and `starts` cover
+    starts = np.cumsum(sizes) - sizes
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        nonlocal held, codes, starts
+        if 2 * len(others) < len(held):
+            held, codes = others, np.concatenate([sets[o] for o in others])
+            starts = np.cumsum(sizes[held]) - sizes[held]
+        present[sets[i]] = 1
+        common = np.add.reduceat(present[codes], starts)[np.searchsorted(held, others)]
+        present[sets[i]] = 0
+        return 100 * common >= PERCENT * (sizes[i] + sizes[others] - common)
+
+    return _search(len(sizes), linked)
 
 
 def _in_parts(members: DataFrame, group: str, parts: Column, payload: str) -> DataFrame:
