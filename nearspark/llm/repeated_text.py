@@ -7,22 +7,24 @@ into *pieces* that bring equal strings together:
 1. Every string of ``length`` bytes has a mark, the smallest hash of its 16-byte
    parts.  Neighbouring strings mostly share theirs; a run of them is a piece.
    Equal strings have equal marks wherever they stand.
-2. Marks are dealt out by value, about one for 19 bytes of text, and those that
-   only one document has are done with.  Most text ends here.
-3. The other pieces are dealt out by mark.  Pieces that meet are joined to
-   shards, each shard's suffix array is built by induced sorting, and common
+2. Marks are dealt out by value, about one for 19 bytes of text, with a hash of
+   the piece.  A piece that a smaller document has as well is repeated as a
+   whole, and one whose mark nobody else has is not.  Most text ends here.
+3. What is left are different pieces with the same mark: the edges of copied
+   passages, and edits within them.  They are dealt out by mark and joined to
+   shards.  Each shard's suffix array is built by induced sorting, and common
    prefixes of neighbours in it show which strings are equal, and which document
    has each first.
 
-A passage that a large share of all documents quotes is no burden: a task
-announces each mark once, and sends on each piece once, for the first of its
-documents that has it.  Pieces around a very common passage still differ, so
-beyond a share of all marks they are dealt out string by string.
+Copies are no burden, however many: a task announces each piece once, for the
+first of its documents that has it.  Pieces at the edges of a very common passage
+all differ, so marks that are common in a sample are replaced by hashes of the
+single strings, which spread.  The sample decides only how work is dealt out.
 """
 
 from __future__ import annotations
 
-import hashlib
+import functools
 import math
 from collections.abc import Callable, Iterator
 
@@ -35,161 +37,198 @@ from pyspark.sql import functions as F
 from nearspark.llm.shingle_hash import mix64
 from nearspark.llm.suffix_array import common_prefixes, suffix_array
 from nearspark.plans.tables import load
-from nearspark.session import checkpoint_root, stored
+from nearspark.session import checkpoint_root
 
 LENGTH = 50
+# Documents looked at for common marks, and the share of their marks that makes one common.
+SAMPLE_DOCUMENTS = 20_000
+COMMON_SHARE = 1e-5
+_LEAST_COMMON = 20
 _PART = 16
 # Bytes of text for one mark, on average.
 _MARK_EVERY = 19
 _MARKS_A_TASK = 1 << 20
-# A mark is very common if it has more than this many holders and more than a
-# millionth of all marks, so there are never more than a million such marks.
-COMMON_HOLDERS = 1 << 14
-_COMMON_MARKS = 1_000_000
-_BLOCK = 1 << 20
+_MARK_BYTES = 5
+_BLOCK = 1 << 18
 _LONGEST_RUN = 512
 _BATCH_BYTES = 1 << 22
 _SHARD_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_INVERSES = tuple(pow(base, -1, 1 << 64) for base in _BASES)
+_BYTES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASES[0]))
 
 
-def pieces(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Marks of all strings of ``length`` bytes, as runs: mark, first start, and start after the last.
+@functools.lru_cache(maxsize=64)
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base ** i`` modulo 2**64 for ``i < count``."""
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
 
-    Long texts come in several blocks, so that memory stays bounded.
+
+def _hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of ranges of ``values``, from differences of two running sums."""
+    room = 1 << max(12, len(values).bit_length())
+    out = np.zeros(len(starts), dtype=np.uint64)
+    for base, inverse in zip(_BASES, _INVERSES, strict=True):
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _powers(base, room)[: len(values)], out=sums[1:])
+        out = mix64(out + (sums[stops] - sums[starts]) * _powers(inverse, room)[starts])
+    return out
+
+
+def pieces(text: bytes, common: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The strings of ``length`` bytes as runs with one mark: marks, hashes, first starts, and starts after the last.
+
+    A run whose mark is in ``common`` (sorted) comes as single strings, marked
+    by their hash.  Long texts come in several blocks, so that memory stays bounded.
     """
     for low in range(0, len(text) - length + 1, _BLOCK):
         raw = np.frombuffer(text, dtype=np.uint8, offset=low, count=min(_BLOCK + length - 1, len(text) - low))
-        values, factor = _BYTES[raw], _BASE
+        values, factor = _BYTES[raw], _BASES[0]
+        parts = values
         for width in (1, 2, 4, 8):
-            values = values[:-width] * np.uint64(factor) + values[width:]
+            parts = parts[:-width] * np.uint64(factor) + parts[width:]
             factor = factor * factor % (1 << 64)
-        marks, width = mix64(values), 1
+        least, width = mix64(parts), 1
         window = length - _PART + 1
         while 2 * width <= window:
-            marks = np.minimum(marks[:-width], marks[width:])
+            least = np.minimum(least[:-width], least[width:])
             width *= 2
-        marks = np.minimum(marks[: len(marks) - window + width], marks[window - width :])
-        new = np.flatnonzero(marks[1:] != marks[:-1]) + 1
-        starts = np.unique(np.concatenate((new, np.arange(0, len(marks), _LONGEST_RUN))))
-        yield marks[starts], starts + low, np.append(starts[1:], len(marks)) + low
+        least = np.minimum(least[: len(least) - window + width], least[window - width :])
+        new = least[1:] != least[:-1]
+        new[_LONGEST_RUN - 1 :: _LONGEST_RUN] = True
+        starts = np.concatenate(([0], np.flatnonzero(new) + 1))
+        stops = np.append(starts[1:], len(least))
+        marks = least[starts]
+        single = np.isin(marks, common) if len(common) else np.zeros(len(marks), dtype=bool)
+        if single.any():
+            counts = np.where(single, stops - starts, 1)
+            single = np.repeat(single, counts)
+            within = np.arange(len(single)) - np.repeat(np.cumsum(counts) - counts, counts)
+            starts, stops, marks = np.repeat(starts, counts) + within, np.repeat(stops, counts), np.repeat(marks, counts)
+            stops = np.where(single, starts + 1, stops)
+        keys = _hashes(values, starts, stops + length - 1)
+        yield np.where(single, keys, marks), keys, starts + low, stops + low
+
+
+def _marks_of(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Every document's distinct marks."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = np.empty(0, dtype=np.uint64)
+        for batch in batches:
+            own = [np.unique(marks) for text in batch["text"] for marks, *_ in pieces(text, nothing, length)]
+            if own:
+                yield pd.DataFrame({"mark": np.concatenate(own).view(np.int64)})
+
+    return scan
+
+
+def _common_marks(texts: DataFrame, n_docs: int, n_bytes: int, length: int) -> np.ndarray:
+    """Marks that take more than ``COMMON_SHARE`` of all in a sample, which bounds their number."""
+    if not n_docs:
+        return np.empty(0, dtype=np.uint64)
+    share = min(1.0, SAMPLE_DOCUMENTS / n_docs)
+    least = max(_LEAST_COMMON, COMMON_SHARE * share * n_bytes / _MARK_EVERY)
+    marks = texts.select("text").sample(share, seed=1).mapInPandas(_marks_of(length), "mark bigint")
+    found = marks.groupBy("mark").count().where(F.col("count") > least).toPandas()
+    return np.sort(found["mark"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _announced(tasks: int, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Packed marks by task: those that several of the texts at hand have once, and their places without the mark."""
+def _announced(tasks: int, common: np.ndarray, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Packed pieces by task: mark, hash and document, or without a mark if an earlier document at hand has the piece."""
 
     def rows(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[dict]:
-        marks, docs, starts = (np.concatenate(c) for c in zip(*held, strict=True))
-        by = np.lexsort((docs, marks))
-        marks, docs, starts = marks[by], docs[by], starts[by]
-        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-        counts = np.diff(first, append=len(marks))
-        shared = docs[first] != docs[first + counts - 1]
-        known = np.repeat(shared, counts)
-        told = np.flatnonzero(~known)
-        # A place of -1 asks for no answer.
-        ask = np.concatenate((told, first[shared]))
-        where = np.concatenate((starts[told], np.full(shared.sum(), -1)))
-        holders = np.concatenate((np.ones(len(told), dtype=np.int64), counts[shared]))
-        task = (marks[ask] % np.uint64(tasks)).astype(np.int64)
-        by = np.lexsort((docs[ask], task))
+        marks, keys, docs = (np.concatenate(c) for c in zip(*held, strict=True))
+        by = np.lexsort((docs, keys))
+        marks, keys, docs = marks[by], keys[by], docs[by]
+        first = np.concatenate(([True], keys[1:] != keys[:-1]))
+        later = ~first & np.concatenate(([False], docs[1:] != docs[:-1]))
+        # Of equal neighbours in one document the first stands for all.
+        task = (marks[first] % np.uint64(tasks)).astype(np.int64)
+        by = np.lexsort((docs[first], task))
+        told = np.flatnonzero(first)[by]
         cuts = np.searchsorted(task[by], np.arange(tasks + 1))
+        rest = (marks // np.uint64(tasks)).view(np.uint8).reshape(-1, 8)[:, :_MARK_BYTES]
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if a < b:
-                own = by[a:b]
-                yield {"task": i, "marks": marks[ask[own]], "docs": docs[ask[own]], "starts": where[own], "holders": holders[own]}
-        if known.any():
-            yield {"task": int(docs[0] % tasks), "marks": marks[:0], "docs": docs[known], "starts": starts[known], "holders": counts[:0]}
-
-    def packed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        types = {"marks": "<u8", "docs": "<i8", "starts": "<i4", "holders": "<i4"}
-        return pd.DataFrame([{c: v if c == "task" else v.astype(types[c]).tobytes() for c, v in row.items()} for row in rows(held)])
+                own = told[a:b]
+                yield {"task": i, "marks": rest[own].tobytes(), "keys": keys[own].tobytes(), "docs": docs[own].tobytes()}
+        if later.any():
+            yield {"task": int(docs[0] % tasks), "marks": b"", "keys": keys[later].tobytes(), "docs": docs[later].tobytes()}
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for marks, starts, _ in pieces(text, length):
-                    held.append((marks, np.full(len(marks), doc_id), starts))
+                for marks, keys, _, _ in pieces(text, common, length):
+                    held.append((marks, keys, np.full(len(marks), doc_id, dtype=np.int64)))
                     size += len(marks)
                     if size * _MARK_EVERY >= _BATCH_BYTES:
-                        yield packed(held)
+                        yield pd.DataFrame(list(rows(held)))
                         held, size = [], 0
         if held:
-            yield packed(held)
+            yield pd.DataFrame(list(rows(held)))
 
     return scan
 
 
-def _repeated(common: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Places of marks that two documents have, and each mark with more than ``common`` holders (as id, start -1)."""
-
-    def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        def column(name: str, kind: str, own: pd.Series) -> np.ndarray:
-            return np.frombuffer(b"".join(rows[name][own]), kind)
-
-        told = rows["marks"].str.len() > 0
-        marks, docs, starts, holders = (
-            column(c, t, told) for c, t in (("marks", "<u8"), ("docs", "<i8"), ("starts", "<i4"), ("holders", "<i4"))
-        )
-        ids, places = [column("docs", "<i8", ~told)], [column("starts", "<i4", ~told)]
-        if len(marks):
-            by = np.argsort(marks, kind="stable")
-            marks, docs, starts = marks[by], docs[by], starts[by]
-            first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
-            several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
-            # An announcement without a place stands for more than one document.
-            several |= np.minimum.reduceat(starts, first) < 0
-            found = np.repeat(several, np.diff(first, append=len(by))) & (starts >= 0)
-            often = marks[first[np.add.reduceat(holders[by].astype(np.int64), first) > common]].view(np.int64)
-            ids += [docs[found], often]
-            places += [starts[found], np.full(len(often), -1)]
-        return pd.DataFrame({"doc_id": np.concatenate(ids), "start": np.concatenate(places)})
-
-    return answer
+def _answered(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pieces that an earlier document has (``whole``), and those that share their mark with others only."""
+
+    def column(name: str, own: pd.Series) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name][own]), "<i8")
+
+    told = rows["marks"].str.len() > 0
+    ids, found = [column("docs", ~told)], [column("keys", ~told)]
+    whole = [np.ones(len(ids[0]), dtype=bool)]
+    if told.any():
+        raw = np.frombuffer(b"".join(rows["marks"][told]), np.uint8).reshape(-1, _MARK_BYTES)
+        marks = np.pad(raw, ((0, 0), (0, 8 - _MARK_BYTES))).view("<u8")[:, 0]
+        keys, docs = column("keys", told), column("docs", told)
+        by = np.lexsort((docs, keys, marks))
+        marks, keys, docs = marks[by], keys[by], docs[by]
+        new_mark = np.concatenate(([True], marks[1:] != marks[:-1]))
+        new_key = new_mark | np.concatenate(([True], keys[1:] != keys[:-1]))
+        earliest = docs[np.maximum.accumulate(np.where(new_key, np.arange(len(docs)), 0))]
+        repeated = docs > earliest
+        starts = np.flatnonzero(new_mark)
+        mixed = np.add.reduceat(new_key.astype(np.int64), starts) > 1
+        mixed &= np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
+        shown = repeated | np.repeat(mixed, np.diff(starts, append=len(docs)))
+        ids.append(docs[shown])
+        found.append(keys[shown])
+        whole.append(repeated[shown])
+    return pd.DataFrame({"doc_id": np.concatenate(ids), "key": np.concatenate(found), "whole": np.concatenate(whole)})
 
 
 def _sent(common: np.ndarray, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Pieces with repeated marks, by mark; of equal pieces at hand, only those of the first document keep their bytes."""
-
-    def rows(held: list[tuple[int, int, int, int, bytes]]) -> pd.DataFrame:
-        least: dict[bytes, int] = {}
-        for _, doc_id, _, _, piece in held:
-            if doc_id < least.get(piece, doc_id + 1):
-                least[piece] = doc_id
-        frame = pd.DataFrame(held, columns=["mark", "doc_id", "row_key", "start", "piece"])
-        frame["length"] = frame["piece"].str.len()
-        later = frame["doc_id"] > frame["piece"].map(least)
-        frame.loc[later, "piece"] = b""
-        frame.loc[later, "mark"] = frame["row_key"]
-        return frame
+    """Repeated ranges of bytes (without a piece), and pieces to compare with others of their mark."""
+    names = ["mark", "doc_id", "row_key", "start", "length", "piece"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for doc_id, row_key, n_bytes, packed, wanted in zip(
-                batch["doc_id"], batch["row_key"], batch["n_bytes"], batch["packed"], batch["starts"], strict=True
-            ):
+            columns = (batch[c] for c in ("doc_id", "row_key", "n_bytes", "packed", "whole", "partly"))
+            for doc_id, row_key, n_bytes, packed, whole, partly in zip(*columns, strict=True):
                 text = pa.decompress(packed, n_bytes, "zstd", asbytes=True)
-                for marks, starts, stops in pieces(text, length):
-                    hit = np.isin(starts, wanted)
-                    for mark, a, b in zip(marks[hit], starts[hit].tolist(), stops[hit].tolist(), strict=True):
-                        at = int(np.searchsorted(common, mark))
-                        if at < len(common) and common[at] == mark:
-                            for i in range(a, b):
-                                piece = text[i : i + length]
-                                own = hashlib.blake2b(piece, digest_size=8).digest()
-                                held.append((int.from_bytes(own, "little", signed=True), doc_id, row_key, i, piece))
-                        else:
-                            held.append((int(mark.astype(np.int64)), doc_id, row_key, a, text[a : b + length - 1]))
+                for marks, keys, starts, stops in pieces(text, common, length):
+                    keys = keys.view(np.int64)
+                    hit = np.isin(keys, whole)
+                    edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+                    for a, b in zip(starts[edges[:, 0]].tolist(), stops[edges[:, 1] - 1].tolist(), strict=True):
+                        held.append((row_key, doc_id, row_key, a, b - a + length - 1, b""))
+                    hit = np.isin(keys, partly) & ~hit if len(partly) else np.zeros(len(keys), dtype=bool)
+                    for mark, a, b in zip(marks[hit].view(np.int64).tolist(), starts[hit].tolist(), stops[hit].tolist(), strict=True):
+                        held.append((mark, doc_id, row_key, a, b - a + length - 1, text[a : b + length - 1]))
                         size += b - a + length
-                        if size >= 2 * _BATCH_BYTES:
-                            yield rows(held)
-                            held, size = [], 0
+                    if size >= _BATCH_BYTES:
+                        yield pd.DataFrame(held, columns=names)
+                        held, size = [], 0
         if held:
-            yield rows(held)
+            yield pd.DataFrame(held, columns=names)
 
     return scan
 
@@ -304,25 +343,28 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     pack = F.pandas_udf(lambda texts: texts.map(lambda t: pa.compress(t, "zstd", asbytes=True)), "binary")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), text.alias("text"))
     known = rows.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
-    total = (known.agg(F.sum(F.length("text"))).first()[0] or 0) // _MARK_EVERY
-
-    tasks = max(1, math.ceil(total / _MARKS_A_TASK))
-    packed = "task int, marks binary, docs binary, starts binary, holders binary"
-    marks = known.select("doc_id", "text").mapInPandas(_announced(tasks, length), packed)
-    common = max(COMMON_HOLDERS, total // _COMMON_MARKS)
-    repeated = stored(marks.groupBy("task").applyInPandas(_repeated(common), "doc_id bigint, start int"), "repeated-marks")
-    often = repeated.where("start < 0").select("doc_id").toPandas()["doc_id"].to_numpy(dtype=np.int64)
-    wanted = repeated.where("start >= 0").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    n_docs, n_bytes = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    common = _common_marks(known, n_docs, n_bytes, length)
 
+    tasks = max(1, math.ceil(n_bytes / _MARK_EVERY / _MARKS_A_TASK))
+    announced = known.select("doc_id", "text").mapInPandas(
+        _announced(tasks, common, length), "task int, marks binary, keys binary, docs binary"
+    )
+    answers = (
+        announced.groupBy("task")
+        .applyInPandas(_answered, "doc_id bigint, key bigint, whole boolean")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(F.col("whole"), F.col("key"))).alias("whole"),
+            F.collect_list(F.when(~F.col("whole"), F.col("key"))).alias("partly"),
+        )
+    )
     packed_rows = rows.select("doc_id", "row_key", F.length("text").alias("n_bytes"), pack("text").alias("packed"))
     sent = (
         packed_rows.where(F.col("n_bytes") >= length)
-        .join(wanted, "doc_id")
-        .select("doc_id", "row_key", "n_bytes", "packed", "starts")
-        .mapInPandas(
-            _sent(np.sort(often.view(np.uint64)), length),
-            "mark bigint, doc_id bigint, row_key bigint, start int, piece binary, length int",
-        )
+        .join(answers, "doc_id")
+        .select("doc_id", "row_key", "n_bytes", "packed", "whole", "partly")
+        .mapInPandas(_sent(common, length), "mark bigint, doc_id bigint, row_key bigint, start int, length int, piece binary")
     )
     ranges = (
         sent.repartition("mark")

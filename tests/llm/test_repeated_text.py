@@ -53,11 +53,11 @@ def _key(row):
     return (row[0] is None, row[0] or 0, *row[1:])
 
 
-@pytest.mark.parametrize("common", [1 << 14, 3])
+@pytest.mark.parametrize("common", [20, 2])
 def test_removed_bytes_match_a_full_search(spark, monkeypatch, common):
-    # Small sizes make every mark common, every batch a few texts and every shard a few pieces.
-    monkeypatch.setattr(repeated_text, "COMMON_HOLDERS", common)
-    if common == 3:
+    # Small sizes make most marks common, every batch a few texts and every shard a few pieces.
+    monkeypatch.setattr(repeated_text, "_LEAST_COMMON", common)
+    if common == 2:
         monkeypatch.setattr(repeated_text, "_BATCH_BYTES", 2000)
         monkeypatch.setattr(repeated_text, "_SHARD_BYTES", 500)
         monkeypatch.setattr(repeated_text, "_MARKS_A_TASK", 100)
