@@ -4,17 +4,20 @@ A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id.  No task sees all texts, so documents are first cut
 into *pieces* that bring equal strings together:
 
-1. Every string of ``length`` bytes has a mark, the smallest hash of its 16-byte
-   parts.  Neighbouring strings mostly share theirs; a run of them is a piece.
-   Equal strings have equal marks wherever they stand.
-2. Marks are dealt out by value, about one for 19 bytes of text, with a hash of
+1. Every string of ``length`` bytes has an anchor, the one of its 16-byte parts
+   with the smallest hash.  Neighbouring strings mostly share theirs; a run of them
+   is a piece, and the anchor's hash is its mark.  Equal strings have equal anchors
+   at equal places.
+2. Marks are dealt out by value, about one for 17 bytes of text, with a hash of
    the piece.  A piece that a smaller document has as well is repeated as a
    whole, and one whose mark nobody else has is not.  Most text ends here.
-3. What is left are different pieces with the same mark: the edges of copied
-   passages, and edits within them.  They are dealt out by mark and joined to
-   shards.  Each shard's suffix array is built by induced sorting, and common
-   prefixes of neighbours in it show which strings are equal, and which document
-   has each first.
+3. What is left are different pieces with the same mark.  Two of them can have a
+   string in common only if they agree for half a string on one side of the anchor,
+   so those that don't are sorted out by small hashes of both sides.
+4. The rest are the edges of copied passages, and edits within them.  They are dealt
+   out by mark and joined to shards.  Each shard's suffix array is built by induced
+   sorting, and common prefixes of neighbours in it show which strings are equal,
+   and which document has each first.
 
 Copies are no burden, however many: a task announces each piece once, for the
 first of its documents that has it.  Pieces at the edges of a very common passage
@@ -26,7 +29,8 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -46,11 +50,12 @@ COMMON_SHARE = 1e-5
 _LEAST_COMMON = 20
 _PART = 16
 # Bytes of text for one mark, on average.
-_MARK_EVERY = 19
+_MARK_EVERY = 17
 _MARKS_A_TASK = 1 << 20
-_MARK_BYTES = 5
-_BLOCK = 1 << 18
-_LONGEST_RUN = 512
+_MARK_BYTES = 4
+# Bytes of text worked through together; places in such a block, with its overlap, fit in `_PLACE_BITS`.
+_BLOCK = 1 << 17
+_PLACE_BITS = 19
 _BATCH_BYTES = 1 << 22
 _SHARD_BYTES = 1 << 20
 
@@ -78,39 +83,94 @@ def _hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nda
     return out
 
 
-def pieces(text: bytes, common: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """The strings of ``length`` bytes as runs with one mark: marks, hashes, first starts, and starts after the last.
+class Pieces(NamedTuple):
+    """Runs of strings with one anchor: number of their text, mark, sides, hash, first start, and start after the last."""
 
-    A run whose mark is in ``common`` (sorted) comes as single strings, marked
-    by their hash.  Long texts come in several blocks, so that memory stays bounded.
+    rows: np.ndarray
+    marks: np.ndarray
+    sides: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+def _blocks(texts: Iterable[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Texts joined to blocks of bounded size: number of the text, place in it, and bytes.
+
+    A long text comes in parts that overlap, so that every string is in one of them.
     """
-    for low in range(0, len(text) - length + 1, _BLOCK):
-        raw = np.frombuffer(text, dtype=np.uint8, offset=low, count=min(_BLOCK + length - 1, len(text) - low))
-        values, factor = _BYTES[raw], _BASES[0]
-        parts = values
+    held, size = [], 0
+    for row, text in enumerate(texts):
+        for low in range(0, len(text) - length + 1, _BLOCK):
+            held.append((row, low, text[low : low + _BLOCK + length - 1]))
+            size += len(held[-1][2])
+            if size >= _BLOCK:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _anchors(mixed: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` neighbours, the place of the smallest hash, the first of equal ones."""
+    places = np.uint64((1 << _PLACE_BITS) - 1)
+    least, width = mixed & ~places | np.arange(len(mixed), dtype=np.uint64), 1
+    while 2 * width <= window:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = np.minimum(least[: len(least) - window + width], least[window - width :])
+    return (least & places).astype(np.int64)
+
+
+def pieces(texts: Iterable[bytes], common: np.ndarray, length: int = LENGTH) -> Iterator[Pieces]:
+    """The strings of ``length`` bytes in ``texts`` as pieces, block by block.
+
+    A piece whose mark is in ``common`` (sorted) comes as single strings, marked
+    by their hash.  ``sides`` has a small hash of half a string's bytes before the
+    anchor and one of those after it, 0 where no string of the piece has them.
+    """
+    half = (length - _PART + 1) // 2
+    for block in _blocks(texts, length):
+        text_of, low, parts = zip(*block, strict=True)
+        sizes = np.array([len(p) for p in parts])
+        ends = np.cumsum(sizes)
+        values, factor = _BYTES[np.frombuffer(b"".join(parts), dtype=np.uint8)], _BASES[0]
+        grams = values
         for width in (1, 2, 4, 8):
-            parts = parts[:-width] * np.uint64(factor) + parts[width:]
+            grams = grams[:-width] * np.uint64(factor) + grams[width:]
             factor = factor * factor % (1 << 64)
-        least, width = mix64(parts), 1
-        window = length - _PART + 1
-        while 2 * width <= window:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        least = np.minimum(least[: len(least) - window + width], least[window - width :])
-        new = least[1:] != least[:-1]
-        new[_LONGEST_RUN - 1 :: _LONGEST_RUN] = True
-        starts = np.concatenate(([0], np.flatnonzero(new) + 1))
-        stops = np.append(starts[1:], len(least))
-        marks = least[starts]
+        mixed = mix64(grams)
+        anchors = _anchors(mixed, length - _PART + 1)
+        # A run also ends with its text; what starts too close to the end of a text is no string.
+        new = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+        after = ends - length + 1
+        new[ends[:-1]] = new[after[:-1]] = True
+        starts = np.flatnonzero(new)
+        stops = np.append(starts[1:], len(anchors))
+        part = np.searchsorted(ends, starts, side="right")
+        real = starts < after[part]
+        starts, stops, part = starts[real], stops[real], part[real]
+        at = anchors[starts]
+        marks = mixed[at]
+
+        near, top = min(half, _PART), len(grams) - 1
+        sides = np.zeros((len(at), 2), dtype=np.uint8)
+        for side, (sign, there) in enumerate(((-1, starts <= at - half), (1, stops - 1 + length >= at + _PART + half))):
+            far, close = (grams[np.clip(at + sign * step, 0, top)] for step in (half, near))
+            sides[:, side] = np.where(there, mix64(far * np.uint64(_BASES[1]) + close) % np.uint64(255) + np.uint64(1), 0)
+
         single = np.isin(marks, common) if len(common) else np.zeros(len(marks), dtype=bool)
         if single.any():
             counts = np.where(single, stops - starts, 1)
-            single = np.repeat(single, counts)
-            within = np.arange(len(single)) - np.repeat(np.cumsum(counts) - counts, counts)
-            starts, stops, marks = np.repeat(starts, counts) + within, np.repeat(stops, counts), np.repeat(marks, counts)
+            starts, stops, part, marks, sides, single = (
+                np.repeat(c, counts, axis=0) for c in (starts, stops, part, marks, sides, single)
+            )
+            starts = starts + np.arange(len(single)) - np.repeat(np.cumsum(counts) - counts, counts)
             stops = np.where(single, starts + 1, stops)
+            sides[single] = 0
         keys = _hashes(values, starts, stops + length - 1)
-        yield np.where(single, keys, marks), keys, starts + low, stops + low
+        shift = np.array(low)[part] - (ends - sizes)[part]
+        yield Pieces(np.array(text_of)[part], np.where(single, keys, marks), sides, keys, starts + shift, stops + shift)
 
 
 def _marks_of(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -119,9 +179,9 @@ def _marks_of(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nothing = np.empty(0, dtype=np.uint64)
         for batch in batches:
-            own = [np.unique(marks) for text in batch["text"] for marks, *_ in pieces(text, nothing, length)]
-            if own:
-                yield pd.DataFrame({"mark": np.concatenate(own).view(np.int64)})
+            for found in pieces(batch["text"], nothing, length):
+                own = pd.DataFrame({"row": found.rows, "mark": found.marks.view(np.int64)})
+                yield own.drop_duplicates()[["mark"]]
 
     return scan
 
@@ -138,12 +198,12 @@ def _common_marks(texts: DataFrame, n_docs: int, n_bytes: int, length: int) -> n
 
 
 def _announced(tasks: int, common: np.ndarray, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Packed pieces by task: mark, hash and document, or without a mark if an earlier document at hand has the piece."""
+    """Packed pieces by task: mark, sides, hash and document, or without a mark if an earlier document at hand has the piece."""
 
-    def rows(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[dict]:
-        marks, keys, docs = (np.concatenate(c) for c in zip(*held, strict=True))
+    def rows(held: list[tuple[np.ndarray, ...]]) -> Iterator[dict]:
+        marks, sides, keys, docs = (np.concatenate(c) for c in zip(*held, strict=True))
         by = np.lexsort((docs, keys))
-        marks, keys, docs = marks[by], keys[by], docs[by]
+        marks, sides, keys, docs = marks[by], sides[by], keys[by], docs[by]
         first = np.concatenate(([True], keys[1:] != keys[:-1]))
         later = ~first & np.concatenate(([False], docs[1:] != docs[:-1]))
         # Of equal neighbours in one document the first stands for all.
@@ -155,28 +215,49 @@ def _announced(tasks: int, common: np.ndarray, length: int) -> Callable[[Iterato
         for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if a < b:
                 own = told[a:b]
-                yield {"task": i, "marks": rest[own].tobytes(), "keys": keys[own].tobytes(), "docs": docs[own].tobytes()}
+                yield {"task": i} | {name: c[own].tobytes() for name, c in zip(_TOLD, (rest, sides, keys, docs), strict=True)}
         if later.any():
-            yield {"task": int(docs[0] % tasks), "marks": b"", "keys": keys[later].tobytes(), "docs": docs[later].tobytes()}
+            yield {"task": int(docs[0] % tasks), "marks": b"", "sides": b"", "keys": keys[later].tobytes(), "docs": docs[later].tobytes()}
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for marks, keys, _, _ in pieces(text, common, length):
-                    held.append((marks, keys, np.full(len(marks), doc_id, dtype=np.int64)))
-                    size += len(marks)
-                    if size * _MARK_EVERY >= _BATCH_BYTES:
-                        yield pd.DataFrame(list(rows(held)))
-                        held, size = [], 0
+            ids = batch["doc_id"].to_numpy()
+            for found in pieces(batch["text"], common, length):
+                held.append((found.marks, found.sides, found.keys, ids[found.rows]))
+                size += len(found.marks)
+                if size * _MARK_EVERY >= _BATCH_BYTES:
+                    yield pd.DataFrame(list(rows(held)))
+                    held, size = [], 0
         if held:
             yield pd.DataFrame(list(rows(held)))
 
     return scan
 
 
+_TOLD = ("marks", "sides", "keys", "docs")
+
+
+def _runs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any of the sorted columns."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return new
+
+
+def _differing(groups: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """Whether the group of each row has two values or more in every column; ``groups`` tells where they start."""
+    starts = np.flatnonzero(groups)
+    several = np.ones(len(starts), dtype=bool)
+    for c in columns if len(starts) else ():
+        several &= np.minimum.reduceat(c, starts) != np.maximum.reduceat(c, starts)
+    return np.repeat(several, np.diff(starts, append=len(groups)))
+
+
 def _answered(rows: pd.DataFrame) -> pd.DataFrame:
-    """Pieces that an earlier document has (``whole``), and those that share their mark with others only."""
+    """Pieces that an earlier document has (``whole``), and those that may share a string with others only."""
 
     def column(name: str, own: pd.Series) -> np.ndarray:
         return np.frombuffer(b"".join(rows[name][own]), "<i8")
@@ -185,50 +266,80 @@ def _answered(rows: pd.DataFrame) -> pd.DataFrame:
     ids, found = [column("docs", ~told)], [column("keys", ~told)]
     whole = [np.ones(len(ids[0]), dtype=bool)]
     if told.any():
-        raw = np.frombuffer(b"".join(rows["marks"][told]), np.uint8).reshape(-1, _MARK_BYTES)
-        marks = np.pad(raw, ((0, 0), (0, 8 - _MARK_BYTES))).view("<u8")[:, 0]
+        marks = np.frombuffer(b"".join(rows["marks"][told]), "<u4")
+        sides = np.frombuffer(b"".join(rows["sides"][told]), np.uint8).reshape(-1, 2)
         keys, docs = column("keys", told), column("docs", told)
         by = np.lexsort((docs, keys, marks))
-        marks, keys, docs = marks[by], keys[by], docs[by]
-        new_mark = np.concatenate(([True], marks[1:] != marks[:-1]))
-        new_key = new_mark | np.concatenate(([True], keys[1:] != keys[:-1]))
+        marks, sides, keys, docs = marks[by], sides[by], keys[by], docs[by]
+        new_key = _runs(marks, keys)
         earliest = docs[np.maximum.accumulate(np.where(new_key, np.arange(len(docs)), 0))]
         repeated = docs > earliest
-        starts = np.flatnonzero(new_mark)
-        mixed = np.add.reduceat(new_key.astype(np.int64), starts) > 1
-        mixed &= np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
-        shown = repeated | np.repeat(mixed, np.diff(starts, append=len(docs)))
+        shown = repeated.copy()
+        mixed = np.flatnonzero(_differing(_runs(marks), keys, docs))
+        for side in sides.T:
+            own = mixed[side[mixed] > 0]
+            own = own[np.lexsort((side[own], marks[own]))]
+            shown[own[_differing(_runs(marks[own], side[own]), keys[own], docs[own])]] = True
         ids.append(docs[shown])
         found.append(keys[shown])
         whole.append(repeated[shown])
     return pd.DataFrame({"doc_id": np.concatenate(ids), "key": np.concatenate(found), "whole": np.concatenate(whole)})
 
 
+def _of_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Keys that differ between rows."""
+    return keys.view(np.uint64) ^ mix64(rows.astype(np.uint64) + np.uint64(1))
+
+
+def _lookup(lists: pd.Series) -> Callable[[np.ndarray], np.ndarray]:
+    """Tells which keys (see ``_of_rows``) are in the lists of their rows."""
+    known = np.sort(_of_rows(np.concatenate(lists.tolist()).astype(np.int64), np.repeat(np.arange(len(lists)), lists.str.len())))
+
+    def among(keys: np.ndarray) -> np.ndarray:
+        return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+
+    return among
+
+
 def _sent(common: np.ndarray, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Repeated ranges of bytes (without a piece), and pieces to compare with others of their mark."""
-    names = ["mark", "doc_id", "row_key", "start", "length", "piece"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
         for batch in batches:
-            columns = (batch[c] for c in ("doc_id", "row_key", "n_bytes", "packed", "whole", "partly"))
-            for doc_id, row_key, n_bytes, packed, whole, partly in zip(*columns, strict=True):
-                text = pa.decompress(packed, n_bytes, "zstd", asbytes=True)
-                for marks, keys, starts, stops in pieces(text, common, length):
-                    keys = keys.view(np.int64)
-                    hit = np.isin(keys, whole)
-                    edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
-                    for a, b in zip(starts[edges[:, 0]].tolist(), stops[edges[:, 1] - 1].tolist(), strict=True):
-                        held.append((row_key, doc_id, row_key, a, b - a + length - 1, b""))
-                    hit = np.isin(keys, partly) & ~hit if len(partly) else np.zeros(len(keys), dtype=bool)
-                    for mark, a, b in zip(marks[hit].view(np.int64).tolist(), starts[hit].tolist(), stops[hit].tolist(), strict=True):
-                        held.append((mark, doc_id, row_key, a, b - a + length - 1, text[a : b + length - 1]))
-                        size += b - a + length
-                    if size >= _BATCH_BYTES:
-                        yield pd.DataFrame(held, columns=names)
-                        held, size = [], 0
-        if held:
-            yield pd.DataFrame(held, columns=names)
+            docs, row_keys = batch["doc_id"].to_numpy(), batch["row_key"].to_numpy()
+            is_whole, is_partly = _lookup(batch["whole"]), _lookup(batch["partly"])
+            texts: dict[int, bytes] = {}
+
+            def unpacked(packed=batch["packed"], n_bytes=batch["n_bytes"], texts=texts) -> Iterator[bytes]:
+                for i, (data, size) in enumerate(zip(packed, n_bytes, strict=True)):
+                    texts[i] = pa.decompress(data, size, "zstd", asbytes=True)
+                    yield texts[i]
+
+            for found in pieces(unpacked(), common, length):
+                keys = _of_rows(found.keys, found.rows)
+                whole = is_whole(keys)
+                partly = np.flatnonzero(~whole & is_partly(keys))
+                whole = np.flatnonzero(whole)
+                # Repeated pieces that follow each other in a text make one range.
+                joined = (np.diff(whole) == 1) & (np.diff(found.rows[whole]) == 0)
+                first, last = whole[np.append(True, ~joined)[: len(whole)]], whole[np.append(~joined, True)[: len(whole)]]
+                rows = np.concatenate((found.rows[first], found.rows[partly]))
+                starts = np.concatenate((found.starts[first], found.starts[partly]))
+                stops = np.concatenate((found.stops[last], found.stops[partly])) + length - 1
+                cut = zip(found.rows[partly].tolist(), starts[len(first) :].tolist(), stops[len(first) :].tolist(), strict=True)
+                yield pd.DataFrame(
+                    {
+                        # Ranges are final: they are dealt out by text.
+                        "mark": np.concatenate((row_keys[found.rows[first]], found.marks[partly].view(np.int64))),
+                        "doc_id": docs[rows],
+                        "row_key": row_keys[rows],
+                        "start": starts,
+                        "length": stops - starts,
+                        "piece": [b""] * len(first) + [texts[i][a:b] for i, a, b in cut],
+                    }
+                )
+                for i in [i for i in texts if i < found.rows[-1]]:
+                    del texts[i]
 
     return scan
 
@@ -264,7 +375,7 @@ def _covered(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
         first: dict[int, np.ndarray] = {}
         if len(mixed):
             first = dict(zip(mixed, first_holders([distinct[k] for k in mixed], least[mixed], length), strict=True))
-        keys, starts, stops = [], [], []
+        found = []
         for kind, doc_id, row_key, start, size in zip(kinds, docs, rows["row_key"], rows["start"], rows["length"], strict=True):
             if least[kind] < doc_id:
                 ranges = [(0, size - length + 1)]
@@ -273,19 +384,15 @@ def _covered(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
                 ranges = edges.reshape(-1, 2).tolist()
             else:
                 continue
-            for a, b in ranges:
-                keys.append(row_key)
-                starts.append(start + a)
-                stops.append(start + b + length - 1)
-        return pd.DataFrame({"row_key": keys, "start": starts, "stop": stops}, dtype="int64")
+            found += [(doc_id, row_key, start + a, start + b + length - 1) for a, b in ranges]
+        return pd.DataFrame(found, columns=["doc_id", "row_key", "start", "stop"], dtype="int64")
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         size = 0
         for batch in batches:
             done = batch["length"] > batch["piece"].str.len()
-            known = batch[done]
-            yield pd.DataFrame({"row_key": known["row_key"], "start": known["start"], "stop": known["start"] + known["length"]})
+            yield batch[done].assign(stop=batch["start"] + batch["length"])[["doc_id", "row_key", "start", "stop"]]
             batch = batch[~done]
             if not len(batch):
                 continue
@@ -304,15 +411,12 @@ def _covered(length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Data
     return scan
 
 
-def _without(packed: pd.Series, n_bytes: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-    """Each text without the bytes in ``ranges``, how many went, and in how many spans."""
+def _without(row_keys: pd.Series, packed: pd.Series, n_bytes: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+    """Each text without the bytes in those of ``ranges`` that are its own, how many went, and in how many spans."""
     out = []
-    for data, size, own in zip(packed, n_bytes, ranges, strict=True):
+    for row_key, data, size, found in zip(row_keys, packed, n_bytes, ranges, strict=True):
         text = pa.decompress(data, size, "zstd", asbytes=True) if size else b""
-        if own is None or not len(own):
-            out.append((text, 0, 0))
-            continue
-        own = sorted((r["start"], r["stop"]) for r in own)
+        own = sorted((r["start"], r["stop"]) for r in (() if found is None else found) if r["row_key"] == row_key)
         kept, end, spans = [], 0, 0
         for start, stop in own:
             if start > end or not spans:
@@ -348,35 +452,36 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     tasks = max(1, math.ceil(n_bytes / _MARK_EVERY / _MARKS_A_TASK))
     announced = known.select("doc_id", "text").mapInPandas(
-        _announced(tasks, common, length), "task int, marks binary, keys binary, docs binary"
+        _announced(tasks, common, length), "task int, marks binary, sides binary, keys binary, docs binary"
     )
+    # Never null and different for every id, so both joins below use one shuffle of the texts.
+    lot = F.xxhash64("doc_id").alias("lot")
     answers = (
         announced.groupBy("task")
         .applyInPandas(_answered, "doc_id bigint, key bigint, whole boolean")
-        .groupBy("doc_id")
+        .groupBy(lot)
         .agg(
             F.collect_list(F.when(F.col("whole"), F.col("key"))).alias("whole"),
             F.collect_list(F.when(~F.col("whole"), F.col("key"))).alias("partly"),
         )
     )
-    packed_rows = rows.select("doc_id", "row_key", F.length("text").alias("n_bytes"), pack("text").alias("packed"))
+    packed = rows.select(lot, "doc_id", "row_key", F.length("text").alias("n_bytes"), pack("text").alias("packed"))
     sent = (
-        packed_rows.where(F.col("n_bytes") >= length)
-        .join(answers, "doc_id")
+        packed.join(answers, "lot")
         .select("doc_id", "row_key", "n_bytes", "packed", "whole", "partly")
         .mapInPandas(_sent(common, length), "mark bigint, doc_id bigint, row_key bigint, start int, length int, piece binary")
     )
     ranges = (
         sent.repartition("mark")
         .sortWithinPartitions("mark")
-        .mapInPandas(_covered(length), "row_key bigint, start bigint, stop bigint")
-        .groupBy("row_key")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+        .mapInPandas(_covered(length), "doc_id bigint, row_key bigint, start bigint, stop bigint")
+        .groupBy(lot)
+        .agg(F.collect_set(F.struct("row_key", "start", "stop")).alias("ranges"))
     )
     without = F.pandas_udf(_without, "kept binary, n_removed bigint, n_spans bigint")
     return (
-        packed_rows.join(ranges, "row_key", "left")
-        .select("doc_id", F.col("n_bytes").cast("bigint").alias("n_bytes"), without("packed", "n_bytes", "ranges").alias("new"))
+        packed.join(ranges, "lot", "left")
+        .select("doc_id", F.col("n_bytes").cast("bigint").alias("n_bytes"), without("row_key", "packed", "n_bytes", "ranges").alias("new"))
         .select("doc_id", "n_bytes", "new.n_removed", "new.n_spans", "new.kept")
     )
 

@@ -72,27 +72,28 @@ def _placed(symbols: np.ndarray, wanted: np.ndarray, known: np.ndarray) -> np.nd
     up_to = np.cumsum(n_wanted)
     order = np.full(up_to[-1] + len(known), -1, dtype=np.int64)
     first = symbols[known]
-    order[np.arange(len(known)) + up_to[first]] = known
-    room = up_to - n_wanted + np.cumsum(np.bincount(first, minlength=len(n_wanted))) - np.bincount(first, minlength=len(n_wanted))
+    n_known = np.bincount(first, minlength=len(n_wanted))
+    places = np.arange(len(order))
+    order[places[: len(known)] + up_to[first]] = known
+    room = up_to - n_wanted + np.cumsum(n_known) - n_known
     at, look = 0, 1024
     while at < len(order):
         block = order[at : at + look]
-        gap = int(np.argmin(block))
+        gap = block.argmin()
         if block[gap] < 0:
-            block = block[: int(np.argmax(block < 0))]
+            block = block[:gap]
         at += len(block)
         look = 2 * len(block) + 1024
-        before = block[block > 0] - 1
+        # Nothing precedes position 0: it looks up the last suffix, which is never wanted.
+        before = block - 1
         before = before[wanted[before]]
-        if not len(before):
-            continue
         own = symbols[before]
-        by = np.argsort(own, kind="stable")
+        by = own.argsort(kind="stable")
         own = own[by]
-        starts = np.flatnonzero(np.diff(own, prepend=-1))
-        counts = np.diff(starts, append=len(own))
-        order[room[own] + np.arange(len(own)) - np.repeat(starts, counts)] = before[by]
-        room[own[starts]] += counts
+        to = room[own] + places[: len(own)] - own.searchsorted(own)
+        order[to] = before[by]
+        # Of equal symbols the last assignment counts.
+        room[own] = to + 1
     return order
 
 
