@@ -33,8 +33,10 @@ SMOOTHING_PAGES = 10.0
 TEXT_WEIGHT = 30.0
 UNKNOWN = "und"
 
-_HIDDEN = re.compile(r"(?is)<(script|style|nav|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-_DECLARED = re.compile(r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""")
+_HIDDEN = re.compile(r"(?i)<(script|style|nav|head)\b")
+_ENDS = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "nav", "head")}
+_PAGE = re.compile(r"(?i)<html\b")
+_LANG = re.compile(r"""(?i)\blang\s*=\s*["']?([A-Za-z]{2,3})""")
 
 
 def trigram_buckets(text: str) -> np.ndarray:
@@ -75,6 +77,40 @@ def train_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(totals / totals.sum(axis=1, keepdims=True))
 
 
+def visible_text(html: str) -> str:
+    """The text outside tags, comments, scripts, styles, navigation and head.
+
+    An element or comment that is never closed counts as a mere tag.  What the
+    rest of a page was once searched for in vain isn't searched for again, so the
+    time follows the length of the page.
+    """
+    kept, at, unclosed = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        kept.append(html[at:start])
+        at = html.find(">", start) + 1
+        if not at:
+            return " ".join([*kept, html[start:]])
+        if html.startswith("<!--", start) and "comment" not in unclosed:
+            end = html.find("-->", start + 4)
+            if end >= 0:
+                at = end + 3
+            else:
+                unclosed.add("comment")
+        elif (hidden := _HIDDEN.match(html, start)) and (name := hidden[1].lower()) not in unclosed:
+            if end := _ENDS[name].search(html, start):
+                at = end.end()
+            else:
+                unclosed.add(name)
+    return " ".join([*kept, html[at:]])
+
+
+def declared_language(html: str) -> str:
+    """The ``lang`` attribute of the first ``html`` tag, or ''."""
+    page = _PAGE.search(html)
+    found = page and _LANG.search(html, page.end(), html.find(">", page.end()) % (len(html) + 1))
+    return found[1].lower() if found else ""
+
+
 def page_evidence(url: str | None, html: str | None) -> tuple[str, str, str, str, str]:
     """Host, domain, suffix, declared language ('' if none) and visible text of a page."""
     try:
@@ -82,8 +118,7 @@ def page_evidence(url: str | None, html: str | None) -> tuple[str, str, str, str
     except ValueError:
         host = ""
     parts = host.split(".")
-    declared = _DECLARED.search(html or "")
-    return host, ".".join(parts[-2:]), parts[-1], declared[1].lower() if declared else "", _HIDDEN.sub(" ", html or "")
+    return host, ".".join(parts[-2:]), parts[-1], declared_language(html or ""), visible_text(html or "")
 
 
 def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:

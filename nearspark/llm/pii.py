@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearspark.llm.spans import count_columns, span_strings
+from nearspark.llm.spans import count_columns, free_of, span_strings
 from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root
 
@@ -73,7 +73,8 @@ def loose_spans(text: str, strict: list[tuple[str, int, int]]) -> list[tuple[str
     """Less certain candidates that touch no strict span: written-out addresses, local phone numbers."""
     found = [("email", *m.span()) for m in _WRITTEN_EMAIL.finditer(text)] if "at" in text and ("[" in text or "(" in text) else []
     found += [("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text)]
-    return [f for f in found if not any(a < f[2] and f[1] < b for _, a, b in strict)]
+    free = free_of(strict)
+    return [f for f in found if free(f[1], f[2])]
 
 
 # A cell describes a candidate: kind, three votes (0 against, 1 none, 2 for),

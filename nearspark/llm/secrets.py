@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearspark.llm.spans import count_columns, span_strings
+from nearspark.llm.spans import count_columns, free_of, span_strings
 from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root
 
@@ -57,11 +57,10 @@ def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
     if "AKIA" in text:
         found += [("access", *m.span(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span(), m[0]) for m in _HEX.finditer(text)]
-    certain = [(start, stop) for _, start, stop, _ in found]
+    free = free_of(found)
     for kind, pattern in _LIKELY.items():
         for m in pattern.finditer(text):
-            covered = any(start < m.end() and m.start() < stop for start, stop in certain)
-            if not covered and (kind != "random" or _looks_random(m[1])):
+            if free(*m.span()) and (kind != "random" or _looks_random(m[1])):
                 found.append((kind, *m.span(), m[1]))
     order = [*CERTAIN_KINDS, *_LIKELY]
     return sorted(found, key=lambda f: (f[1], order.index(f[0])))
