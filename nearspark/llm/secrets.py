@@ -18,12 +18,12 @@ from collections import Counter
 from math import log2
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nearspark.llm.spans import count_columns, free_of, span_strings
 from nearspark.plans.tables import load
-from nearspark.session import checkpoint_root
+from nearspark.session import checkpoint_root, stored
 
 EXAMPLE_OWNERS = 3
 CERTAIN_KINDS = ("assign", "access", "hex")
@@ -144,3 +144,35 @@ def document_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         live.alias("n_live"),
         (F.size("spans") - live).alias("n_example"),
     )
+
+
+# Credentials with one certain form: access keys, tokens and wrapped private keys.
+_KEYS = r"(?<![A-Za-z0-9_])(AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})(?![A-Za-z0-9_])"
+_WRAPPED = r"-----BEGIN {0}PRIVATE KEY-----([A-Za-z0-9+/= \t\r\n]++)-----END {0}PRIVATE KEY-----"
+
+
+def secret_owners(files: DataFrame) -> DataFrame:
+    """The secrets in ``files`` (file_id, owner_id, text), ranked by how many owners have them.
+
+    Returns ``secret_sha256, owner_rank, n_owners, file_id``, never a secret itself;
+    ``file_id`` is the smallest that holds it.  Secrets with equally many owners
+    share a rank, and a null owner counts for none.  White space in a private key
+    is ignored.
+    """
+    wrapped = [F.regexp_extract_all("text", F.lit(_WRAPPED.format(kind)), F.lit(1)) for kind in ("", "RSA ")]
+    keys = F.transform(F.concat(*wrapped), lambda key: F.regexp_replace(key, r"[ \t\r\n]", ""))
+    found = F.concat(F.regexp_extract_all("text", F.lit(_KEYS), F.lit(1)), F.filter(keys, lambda key: key != ""))
+    hits = files.select("file_id", "owner_id", F.explode(F.array_distinct(found)).alias("secret"))
+    per_owner = hits.groupBy(F.sha2("secret", 256).alias("secret_sha256"), "owner_id").agg(F.min("file_id").alias("file_id"))
+    secrets = per_owner.groupBy("secret_sha256").agg(F.count("owner_id").alias("n_owners"), F.min("file_id").alias("file_id"))
+    secrets = stored(secrets, "secret-owners")
+    # Ranks come from the few distinct numbers of owners, so no task orders all secrets.
+    above = Window.orderBy(F.col("n_owners").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = secrets.groupBy("n_owners").agg(F.count(F.lit(1)).alias("n"))
+    ranks = ranks.select("n_owners", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("owner_rank"))
+    return secrets.join(ranks, "n_owners").select("secret_sha256", "owner_rank", "n_owners", "file_id")
+
+
+def secret_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in repository files by number of owners; those at the top are known examples."""
+    return secret_owners(load(spark, tables_dir, "repo_files"))
