@@ -61,11 +61,11 @@ def bucket_size_profile(members: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return members.groupBy(*scope, "n_members").agg(F.count(F.lit(1)).alias("n_buckets"))
 
 
-def oversized_buckets(members: DataFrame, max_bucket_size: int = 20) -> DataFrame:
-    """Buckets with more than ``max_bucket_size`` entries and their distinct documents."""
-    return members.where(F.col("n_members") > max_bucket_size).withColumn(
-        "n_distinct", F.size(F.array_distinct("doc_ids")).cast("bigint")
-    )
+def oversized_buckets(buckets: DataFrame, max_bucket_size: int = 20, scope: Sequence[str] = ()) -> DataFrame:
+    """Buckets with more than ``max_bucket_size`` entries and their distinct documents, by counts alone."""
+    per_doc = buckets.groupBy(*scope, "band", "bucket", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_doc.groupBy(*scope, "band", "bucket").agg(F.sum("n").alias("n_members"), F.count(F.lit(1)).alias("n_distinct"))
+    return sizes.where(F.col("n_members") > max_bucket_size)
 
 
 def lsh_candidate_groups(

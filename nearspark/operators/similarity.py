@@ -76,14 +76,21 @@ def _normalised_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` (doc_id, ...) of documents that ``pairs`` (doc_a, doc_b) name."""
+    named = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    return rows.join(named, "doc_id", "left_semi")
+
+
 def pair_overlap(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     """Intersection and union sizes for given document pairs.
 
     Pairs are unordered and deduplicated (smaller id first); a pair naming
     one document twice is dropped.  A document without rows has the empty set.
     ``shingles`` may also hold whole sets, one row per document, in an array
-    column ``shingle_ids``.
+    column ``shingle_ids``.  Only sets of documents in ``pairs`` are gathered.
     """
+    shingles = rows_of_pairs(shingles, pairs)
     sets = shingles if "shingle_ids" in shingles.columns else shingle_sets(shingles)
     left = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingle_ids").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingle_ids").alias("set_b"))
@@ -158,12 +165,12 @@ def similarity_join(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     t = float(threshold)
-    prefixes = prefix_tokens(shingles, t)
+    prefixes = stored(prefix_tokens(shingles, t), "prefixes")
     carry = ["n", "pos"]
     if touching is not None:
         asked = touching.select("doc_id").distinct().withColumn("asked", F.lit(True))
-        prefixes = stored(prefixes.join(asked, "doc_id", "left").fillna(False, ["asked"]), "prefixes")
-        prefixes = prefixes.join(prefixes.where("asked").select("shingle_id").distinct(), "shingle_id", "left_semi")
+        prefixes = prefixes.join(asked, "doc_id", "left").fillna(False, ["asked"])
+        prefixes = stored(prefixes.join(prefixes.where("asked").select("shingle_id").distinct(), "shingle_id", "left_semi"), "prefixes")
         carry.append("asked")
 
     def may_match(left: Column, right: Column) -> Column:
@@ -260,9 +267,13 @@ def similarity_matrix(shingles: DataFrame, num_docs: int) -> DataFrame:
     1.0 on the diagonal, the rounded Jaccard above it (0.0 for two empty
     sets) and 0.0 below it; ids without rows are empty sets.
     """
-    spark = shingles.sparkSession
-    sel = select_documents(shingles, num_docs)
-    upper = pair_jaccard(sel, document_pairs(spark, num_docs)).select("doc_a", "doc_b", "similarity")
+    selected = select_documents(shingles, num_docs)
+    return matrix_of_pairs(pair_jaccard(selected, document_pairs(shingles.sparkSession, num_docs)), num_docs)
+
+
+def matrix_of_pairs(pairs: DataFrame, num_docs: int) -> DataFrame:
+    """The cells of :func:`similarity_matrix` from ``pairs`` (doc_a, doc_b, similarity) with ``doc_a < doc_b``."""
+    spark = pairs.sparkSession
     cells = spark.range(num_docs).select(
         F.col("id").alias("doc_a"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(num_docs - 1).cast("bigint"))).alias("doc_b"),
@@ -272,4 +283,5 @@ def similarity_matrix(shingles: DataFrame, num_docs: int) -> DataFrame:
         .when(F.col("doc_a") < F.col("doc_b"), F.coalesce(F.col("similarity"), F.lit(0.0)))
         .otherwise(F.lit(0.0))
     )
+    upper = pairs.select("doc_a", "doc_b", "similarity")
     return cells.join(upper, ["doc_a", "doc_b"], "left").select("doc_a", "doc_b", value.alias("similarity"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearspark.operators import candidates, learning, minhash, similarity
+from nearspark.operators.components import connected_components
 from nearspark.plans.tables import load
 from nearspark.session import scratch_path, stored
 from nearspark.sources import textout
@@ -156,26 +157,11 @@ def exact_similarity_report(
     pairs = spark.read.parquet(f"{out_dir}/pairs")
     listed = pairs.where(F.col("jaccard") > threshold).select("doc_a", "doc_b", "similarity")
     textout.write_ordered_lines(textout.pair_lines(listed), f"{out_dir}/list", "line_no")
-    cells_ = _matrix_cells(spark, pairs, num_docs)
-    textout.write_ordered_lines(textout.matrix_lines(cells_), f"{out_dir}/matrix", "row_id")
+    cells = similarity.matrix_of_pairs(pairs, num_docs)
+    textout.write_ordered_lines(textout.matrix_lines(cells), f"{out_dir}/matrix", "row_id")
     return listed
 
 
-def _matrix_cells(spark: SparkSession, pairs: DataFrame, num_docs: int) -> DataFrame:
-    grid = spark.range(num_docs).select(
-        F.col("id").alias("doc_a"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(num_docs - 1).cast("bigint"))).alias("doc_b"),
-    )
-    value = (
-        F.when(F.col("doc_a") == F.col("doc_b"), F.lit(1.0))
-        .when(F.col("doc_a") < F.col("doc_b"), F.coalesce(F.col("similarity"), F.lit(0.0)))
-        .otherwise(F.lit(0.0))
-    )
-    return grid.join(pairs.select("doc_a", "doc_b", "similarity"), ["doc_a", "doc_b"], "left").select(
-        "doc_a", "doc_b", value.alias("similarity")
-    )
-
-
 def exact_similarity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the exact job into a fresh folder under the checkpoint root; return its pair list."""
     out_dir = scratch_path(spark, "exact-similarity-report")
@@ -206,10 +192,12 @@ def shingle_document_frequency_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_distinct_shingles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog estimate (1% relative standard error) of each document's distinct shingles."""
-    return _matrix(spark, tables_dir).groupBy("doc_id").agg(
-        F.approx_count_distinct("shingle_id", 0.01).cast("double").alias("n_distinct_est")
-    )
+    """HyperLogLog estimate (1% relative standard error) of each document's distinct shingles.
+
+    The sketches start small and grow with the document, up to 2**13 registers.
+    """
+    sketch = F.hll_sketch_agg("shingle_id", 13)
+    return _matrix(spark, tables_dir).groupBy("doc_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_distinct_est"))
 
 
 def approx_frequent_shingles_job(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
@@ -227,8 +215,9 @@ def approx_frequent_shingles_job(spark: SparkSession, tables_dir: str, min_share
     )
 
 
-def _matrix_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return minhash.minhash_signature_arrays(similarity.distinct_shingles(_matrix(spark, tables_dir)))
+def _signatures_of_pairs(spark: SparkSession, tables_dir: str, pairs: DataFrame) -> DataFrame:
+    shingles = similarity.rows_of_pairs(_matrix(spark, tables_dir), pairs)
+    return minhash.minhash_signature_arrays(similarity.distinct_shingles(shingles))
 
 
 def _pairs_with_signatures(pairs: DataFrame, sigs: DataFrame) -> DataFrame:
@@ -239,7 +228,8 @@ def _pairs_with_signatures(pairs: DataFrame, sigs: DataFrame) -> DataFrame:
 
 def minhash_jaccard_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MinHash estimate of the Jaccard similarity of every judged pair."""
-    pairs = _pairs_with_signatures(judged_pairs(spark, tables_dir), _matrix_signatures(spark, tables_dir))
+    judged = judged_pairs(spark, tables_dir)
+    pairs = _pairs_with_signatures(judged, _signatures_of_pairs(spark, tables_dir, judged))
     n_equal = F.size(F.filter(F.arrays_zip("sig_a", "sig_b"), lambda z: z["sig_a"] == z["sig_b"])).cast("bigint")
     known = F.col("sig_a").isNotNull() & F.col("sig_b").isNotNull()
     return pairs.select(
@@ -255,19 +245,21 @@ def judged_pair_consensus_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return learning.judged_pair_consensus(_judgments(spark, tables_dir))
 
 
+def learned_threshold(shingles: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: the threshold that best separates ``labels`` (doc_a, doc_b, is_duplicate), and its quality."""
+    scored = similarity.pair_jaccard(shingles, labels.select("doc_a", "doc_b"))
+    return learning.learn_threshold(scored.join(labels.select("doc_a", "doc_b", "is_duplicate"), ["doc_a", "doc_b"]))
+
+
 def learn_similarity_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Jaccard threshold that best separates people's duplicate and distinct verdicts."""
-    labels = learning.judged_pair_consensus(_judgments(spark, tables_dir))
-    scored = similarity.pair_jaccard(_matrix(spark, tables_dir), labels.select("doc_a", "doc_b")).join(
-        labels.select("doc_a", "doc_b", "is_duplicate"), ["doc_a", "doc_b"]
-    )
-    return learning.learn_threshold(scored)
+    return learned_threshold(_matrix(spark, tables_dir), learning.judged_pair_consensus(_judgments(spark, tables_dir)))
 
 
 def learn_band_shape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The band shape of 100 MinHash rows whose collisions best match people's verdicts."""
     labels = learning.judged_pair_consensus(_judgments(spark, tables_dir))
-    pairs = _pairs_with_signatures(labels, _matrix_signatures(spark, tables_dir))
+    pairs = _pairs_with_signatures(labels, _signatures_of_pairs(spark, tables_dir, labels))
     return learning.band_shape_agreement(pairs, learning.band_shapes(minhash.DEFAULT_NUM_HASHES))
 
 
@@ -281,6 +273,7 @@ def pair_features(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     ``estimate`` and the number of whole bands of 5 rows the two signatures
     share (0 to 20).
     """
+    shingles = similarity.rows_of_pairs(shingles, pairs)
     sets = similarity.shingle_sets(shingles)
     sigs = minhash.minhash_signature_arrays(similarity.distinct_shingles(shingles))
     left = sets.join(sigs, "doc_id", "left").select(
@@ -386,3 +379,64 @@ def predict_duplicate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFra
         "jaccard",
         vector_to_array("probability")[1].alias("probability"),
     )
+
+
+def judged_duplicate_clusters(judgments: DataFrame, conflicts_dir: str) -> DataFrame:
+    """Documents linked by chains of duplicate verdicts, and how many verdicts contradict them.
+
+    Returns ``doc_id, cluster_id, n_docs, n_conflicts``.  A conflict is another
+    document of the cluster that people judged distinct; all such pairs are written
+    to ``conflicts_dir`` as ``doc_a, doc_b, cluster_id``, to be judged again.
+    """
+    labels = learning.judged_pair_consensus(judgments).where(F.col("is_duplicate").isNotNull())
+    labels = stored(labels.select("doc_a", "doc_b", "is_duplicate"), "verdicts")
+    links = labels.where("is_duplicate").select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    members = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster_id"))
+    of_a = members.select(F.col("doc_id").alias("doc_a"), "cluster_id")
+    of_b = members.select(F.col("doc_id").alias("doc_b"), F.col("cluster_id").alias("other"))
+    apart = labels.where("not is_duplicate").join(of_a, "doc_a").join(of_b, "doc_b").where("cluster_id = other")
+    apart.select("doc_a", "doc_b", "cluster_id").write.parquet(conflicts_dir)
+    conflicts = judgments.sparkSession.read.parquet(conflicts_dir)
+    per_doc = conflicts.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = stored(members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_docs")), "cluster-sizes")
+    return (
+        members.join(sizes, "cluster_id")
+        .join(per_doc, "doc_id", "left")
+        .select("doc_id", "cluster_id", "n_docs", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_conflicts"))
+    )
+
+
+def judged_duplicate_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference clusters from people's duplicate verdicts, with their contradictions."""
+    return judged_duplicate_clusters(_judgments(spark, tables_dir), scratch_path(spark, "contradictory-verdicts"))
+
+
+def pairs_to_judge(shingles: DataFrame, judgments: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Similar pairs that people haven't settled: never judged, judged without a clear verdict, or tied.
+
+    Returns ``doc_a, doc_b, jaccard, n_votes, margin``.  The margin is the distance
+    from the learned duplicate threshold, null without verdicts to learn from: the
+    smaller it is, the more a verdict tells.
+    """
+    labels = stored(learning.judged_pair_consensus(judgments), "verdicts")
+    learned = learned_threshold(shingles, labels).select("threshold")
+    pairs = similarity.similarity_join(shingles, threshold).select("doc_a", "doc_b", "jaccard")
+    votes = labels.select("doc_a", "doc_b", "n_votes", "is_duplicate")
+    # The threshold is one row.
+    return (
+        pairs.join(votes, ["doc_a", "doc_b"], "left")
+        .where(F.col("is_duplicate").isNull())
+        .join(F.broadcast(learned), how="left")
+        .select(
+            "doc_a",
+            "doc_b",
+            "jaccard",
+            F.coalesce("n_votes", F.lit(0)).cast("bigint").alias("n_votes"),
+            F.abs(F.col("jaccard") - F.col("threshold")).alias("margin"),
+        )
+    )
+
+
+def pairs_to_judge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Similar matrix documents whose verdict is open, with what a verdict would tell."""
+    return pairs_to_judge(_matrix(spark, tables_dir), _judgments(spark, tables_dir))

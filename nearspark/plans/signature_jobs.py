@@ -158,17 +158,16 @@ def lsh_candidate_groups(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
     Writes ``<out_dir>/groups`` (the groups table), ``<out_dir>/lines``
     (one text file of ``(d1;d2;...,n)`` lines per file) and
-    ``<out_dir>/rejects`` (the first bad line of each file that failed to
-    parse) and returns the groups.
+    ``<out_dir>/rejects`` (each file left out, with its first line that doesn't
+    parse or else its first negative value) and returns the groups.
     """
-    cells = sigsrc.read_signatures(lines, SCOPE, reject_negative=True)
+    cells = sigsrc.read_signatures(lines, SCOPE, reject_negative=True, rejects_dir=f"{out_dir}/rejects")
     keys = banding.band_keys(banding.assign_bands(cells, ROWS_PER_BAND), SCOPE)
     buckets = banding.bucket_concat_mod(keys, BANDS, ROWS_PER_BAND, scope=SCOPE, reject_negative_runs=False)
     groups = candidates.count_groups(candidates.shared_buckets(candidates.bucket_members(buckets, SCOPE)), SCOPE)
     groups.write.mode("overwrite").parquet(f"{out_dir}/groups")
     written = spark.read.parquet(f"{out_dir}/groups")
     textout.write_group_lines(textout.group_lines(written), f"{out_dir}/lines")
-    sigsrc.signature_rejects(lines, SCOPE).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return written
 
 
@@ -262,8 +261,7 @@ def bucket_size_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oversized_buckets_job(spark: SparkSession, tables_dir: str, max_bucket_size: int = 20) -> DataFrame:
     """Method-0 buckets with more than ``max_bucket_size`` entries."""
-    big = candidates.oversized_buckets(_method0_members(spark, tables_dir), max_bucket_size)
-    return big.select("batch_id", "band", "bucket", "n_members", "n_distinct")
+    return candidates.oversized_buckets(_method0_buckets(spark, tables_dir), max_bucket_size, SCOPE)
 
 
 def candidate_group_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:

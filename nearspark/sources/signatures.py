@@ -77,7 +77,7 @@ def read_signatures(
     ``rejects_dir`` (by default a new folder under the checkpoint root).  ``on_bad="fail"`` stops the job at the first bad line instead,
     naming the batch and line in the error.  Repeated lines and cells given
     twice stay as separate rows; negative values are returned as read unless
-    ``reject_negative`` also leaves out batches holding one (the digit keys
+    ``reject_negative`` also leaves out batches holding one, named with its line (the digit keys
     of bucketing method 0 need non-negative values).  The batches to leave out
     are found first and stored: Spark then knows how short the list is and need
     not shuffle the cells to apply it.
@@ -100,8 +100,10 @@ def read_signatures(
         excluded = excluded | F.coalesce(F.col("signature") < 0, F.lit(False))
     # Every line of a batch that is not excluded parses, so the cells need no
     # per-line filter: the batch flags alone decide what is kept.
-    bad_at = F.when(excluded, F.col("line_no") if "line_no" in lines.columns else F.monotonically_increasing_id())
-    flags = parsed.groupBy(*scope).agg(F.min(bad_at).alias("line_no"), F.min_by("line", bad_at).alias("line"))
+    place = F.col("line_no") if "line_no" in lines.columns else F.monotonically_increasing_id()
+    # Lines that don't parse come before negative values.
+    first = F.min(F.when(excluded, F.struct(~F.col("is_bad"), place.alias("line_no"), "line")))
+    flags = parsed.groupBy(*scope).agg(first.alias("first")).select(*scope, "first.line_no", "first.line")
     rejects_dir = rejects_dir or scratch_path(lines.sparkSession, "signature-rejects")
     flags.where(F.col("line_no").isNotNull()).write.parquet(rejects_dir)
     failed = lines.sparkSession.read.parquet(rejects_dir).select(*scope)
