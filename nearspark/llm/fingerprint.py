@@ -30,6 +30,7 @@ from nearspark.plans.tables import load
 SKETCH_SIZE = 256
 _RANGE_DOCS = 500
 _MAX_RANGES = 50_000
+_RANGES_A_TASK = 8
 _KEPT_BYTES = 6
 
 
@@ -144,7 +145,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     lone = docs.where(F.col("doc_id").isNull()).select(
         (-1 - F.pmod(F.xxhash64("text"), F.lit(1 << 20))).alias("part"), F.lit(False).alias("copied"), doc_id, text
     )
-    rows = placed.unionByName(lone).repartition("part").sortWithinPartitions("part", "copied", "doc_id", "text")
+    tasks = 1 + len(starts) // _RANGES_A_TASK
+    rows = placed.unionByName(lone).repartition(tasks, "part").sortWithinPartitions("part", "copied", "doc_id", "text")
     return rows.mapInPandas(
         _with_next,
         "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "

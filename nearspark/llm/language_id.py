@@ -7,7 +7,8 @@
 
 How far a declaration or a suffix can be trusted is counted over all pages, by
 comparing it with the text.  Host priors are smoothed in steps: a host with few
-pages leans on its domain, a domain on its suffix, and that on all pages.  All
+pages leans on its domain, a domain on its suffix, and that on all pages.  A page
+is left out of all counts that it is judged by, so its text counts once.  All
 counts are grouped aggregations, combined before their shuffle, so a host that
 holds a third of all pages is no burden.
 """
@@ -159,27 +160,31 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         sums = [F.sum(F.get("text_shares", F.lit(i))) for i in range(len(languages))]
         return seen.groupBy(*keys).agg(F.array(*sums).alias("own"))
 
-    def smoothed(parent: Column) -> Column:
+    def others(own: Column | str) -> Column:
+        """Counts without the page's own text."""
+        return F.zip_with(own, "text_shares", lambda n, share: F.greatest(n - share, F.lit(0.0)))
+
+    def smoothed(own: Column, parent: Column) -> Column:
         """Shares in a group, as if SMOOTHING_PAGES more pages had been drawn from its parent."""
-        total = F.aggregate("own", F.lit(0.0), lambda a, b: a + b) + SMOOTHING_PAGES
-        return F.zip_with("own", parent, lambda own, above: (own + above * SMOOTHING_PAGES) / total)
-
-    everywhere = np.array(counted().first()["own"] or [0.0] * len(languages), dtype=float) + 1
-    overall = F.lit((everywhere / everywhere.sum()).tolist())
-    suffixes = counted("suffix").select("suffix", smoothed(overall).alias("suffix_prior"))
-    domains = counted("suffix", "domain").join(suffixes, "suffix")
-    domains = domains.select("domain", smoothed(F.col("suffix_prior")).alias("domain_prior"))
-    hosts = counted("domain", "host").join(domains, "domain")
-    hosts = hosts.select("host", smoothed(F.col("domain_prior")).alias("host_prior")).checkpoint()
-
-    def likelihood(key: str) -> DataFrame:
-        """How likely a value of ``key`` is in each language, up to a factor."""
-        share = F.zip_with("own", F.lit(everywhere.tolist()), lambda own, all_pages: (own + 0.5) / (all_pages + 1))
-        return counted(key).select(key, share.alias(f"{key}_fit")).checkpoint()
-
-    joined = seen.join(hosts, "host").join(likelihood("declared"), "declared").join(likelihood("suffix"), "suffix")
+        total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b) + SMOOTHING_PAGES
+        return F.zip_with(own, parent, lambda n, above: (n + above * SMOOTHING_PAGES) / total)
+
+    all_pages = F.lit([float(n) for n in counted().first()["own"] or [0.0] * len(languages)])
+    suffixes = counted("suffix").withColumnRenamed("own", "of_suffix")
+    domains = counted("suffix", "domain").withColumnRenamed("own", "of_domain").join(suffixes, "suffix")
+    hosts = counted("domain", "host").withColumnRenamed("own", "of_host").join(domains, "domain")
+    hosts = hosts.select("host", "of_host", "of_domain", "of_suffix").checkpoint()
+    declarations = counted("declared").withColumnRenamed("own", "of_declared").checkpoint()
+
+    even = F.lit([1.0 / len(languages)] * len(languages))
+    prior = smoothed(others(all_pages), even)
+    for group in ("of_suffix", "of_domain", "of_host"):
+        prior = smoothed(others(group), prior)
+    # How likely the declaration is in each language, up to a factor.
+    declared_fit = F.zip_with(others("of_declared"), others(all_pages), lambda own, every: (own + 0.5) / (every + 1))
+    joined = seen.join(hosts, "host").join(declarations, "declared").withColumns({"prior": prior, "declared_fit": declared_fit})
     margin = F.transform("text_shares", lambda p: F.ln(F.greatest(p, F.lit(1e-300))))
-    for name in ("host_prior", "declared_fit", "suffix_fit"):
+    for name in ("prior", "declared_fit"):
         margin = F.zip_with(margin, name, lambda a, b: a + F.ln(b))
     named = F.lit(languages)
     scored = joined.withColumn("margin", margin).withColumn("best", F.array_max("margin"))

@@ -1,24 +1,29 @@
 """Quality classifier learned from trusted good documents and unlabelled text.
 
 Positive-unlabelled learning: reviewers' good documents are the positives, and
-everything else in the corpus is unlabelled, a mixture of good and bad text
-whose share of good text (the class prior) is estimated.  A linear model over
-text-shape features minimises the non-negative unbiased risk
+the whole corpus is unlabelled, a mixture of good and bad text.  No bad document
+needs a label.  A linear model over text-shape features minimises the non-negative
+unbiased risk
 
     prior * E_pos[loss(+)] + max(0, E_unl[loss(-)] - prior * E_pos[loss(-)])
 
-which estimates the risk on good and bad text without any labelled bad text;
-the maximum keeps the model from driving the estimate below zero by fitting
-single unlabelled documents.
+which estimates the risk on good and bad text; no step is taken that would make the
+second part, the risk on bad text, negative.
 
-Features are computed once per document in Arrow batches and kept in the
-checkpoint folder.  The model is fitted on the driver on samples bounded by
-``max_fit_rows`` positives and as many unlabelled documents, chosen by a hash
-of their id; the prior counts every usable label and every document is scored.
+The class prior, the share of good text, is estimated as well.  Whatever a model
+accepts, the corpus has at least ``prior`` times the share of it that the positives
+have.  So a first model orders the documents, and the smallest such ratio among its
+highest scores, where bad text is rarest, gives the prior.
+
+Features are computed once per document in Arrow batches and kept in the checkpoint
+folder.  Both models are fitted on all of them: with logistic loss the risk needs
+only sums over the documents, and Newton's method a few passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +33,17 @@ from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root
 
 ACCEPT_SCORE = 0.3
-MAX_FIT_ROWS = 20_000
 HELD_OUT_FOLDS = 5
 # A prior that is too high makes the model take bad text for good; one a little
 # too low does no harm, so the estimate is lowered by this factor.
 PRIOR_MARGIN = 0.95
+# The first model's prior; the order of its scores hardly depends on it.
+_FIRST_PRIOR = 0.5
+_RIDGE = 1e-4
+_MOST_PASSES = 25
+# Scores are counted in steps of this size, and the prior is read off where this share of the positives or more is accepted.
+_SCORE_STEP = 0.02
+_LEAST_ACCEPTED = 0.2
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#$%&*|!<>{}[]\\^~=_@/+")] = True
@@ -87,26 +98,77 @@ def _features(docs: DataFrame) -> Column:
     return F.pandas_udf(_feature_batch, "array<float>")(text)
 
 
-def fit_non_negative(positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600) -> np.ndarray:
+def _with_one(features: pd.Series) -> np.ndarray:
+    """Features as rows of an array, with a last column of ones for the intercept."""
+    rows = np.array(features.tolist(), dtype=np.float64).reshape(-1, N_FEATURES)
+    return np.column_stack([rows, np.ones(len(rows))])
+
+
+def _risk_sums(weights: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Sums over one task's documents: number, features, gradient, curvature and loss of all, then number, features and loss of the positives."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0.0
+        for batch in batches:
+            x, good = _with_one(batch["features"]), batch["trusted"].to_numpy(dtype=bool)
+            margin = x @ weights
+            share = 0.5 * (1 + np.tanh(margin / 2))
+            loss = np.logaddexp(0, margin)
+            curvature = (x * (share * (1 - share))[:, None]).T @ x
+            parts = [len(x)], x.sum(0), (x**2).sum(0), share @ x, curvature.ravel(), [loss.sum()], [good.sum()], x[good].sum(0), [loss[good].sum()]
+            total = total + np.concatenate(parts)
+        if np.ndim(total):
+            yield pd.DataFrame({"i": np.arange(len(total)), "value": total})
+
+    return scan
+
+
+def fit_non_negative(rows: DataFrame, prior: float) -> np.ndarray:
     """Weights (the last one is the intercept) that minimise the non-negative unbiased risk.
 
-    Features are standardised with the unlabelled sample's mean and spread;
-    the returned weights apply to raw features.
+    ``rows`` holds ``features`` of all unlabelled documents and ``trusted``, which
+    marks the positives among them; there must be one.
     """
-    mean, spread = unlabelled.mean(0), np.maximum(unlabelled.std(0), 0.01)
-    pos, unl = (np.column_stack([(x - mean) / spread, np.ones(len(x))]) for x in (positives, unlabelled))
-    w, m, v = np.zeros(pos.shape[1]), np.zeros(pos.shape[1]), np.zeros(pos.shape[1])
-    for step in range(1, steps + 1):
-        p_pos, p_unl = (0.5 * (1 + np.tanh(x @ w / 2)) for x in (pos, unl))
-        # Gradients of the logistic losses for the labels good (+) and bad (-).
-        good = -prior * (pos * (1 - p_pos)[:, None]).mean(0)
-        bad = (unl * p_unl[:, None]).mean(0) - prior * (pos * p_pos[:, None]).mean(0)
-        risk_bad = np.logaddexp(0, unl @ w).mean() - prior * np.logaddexp(0, pos @ w).mean()
-        grad = (good + bad if risk_bad >= 0 else -bad) + 1e-4 * np.append(w[:-1], 0)
-        m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
-        w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-    scaled = w[:-1] / spread
-    return np.append(scaled, w[-1] - scaled @ mean)
+    n = N_FEATURES + 1
+    cuts = np.cumsum([1, n, n, n, n * n, 1, 1, n])
+
+    def evaluated(weights: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """Risk, its part on bad text, gradient and curvature, from one pass."""
+        sums = rows.mapInPandas(_risk_sums(weights), "i int, value double").groupBy("i").agg(F.sum("value").alias("value"))
+        total = sums.toPandas().sort_values("i")["value"].to_numpy()
+        count, x, squares, share, curvature, loss, positives, good, good_loss = np.split(total, cuts)
+        spread = np.maximum(squares / count - (x / count) ** 2, 1e-4)
+        spread[-1] = 0
+        # The two logistic losses of a document differ by its margin.
+        bad_risk = float((loss / count - prior * good_loss / positives)[0])
+        risk = bad_risk + prior * float((good_loss / positives)[0] - weights @ good / positives[0]) + _RIDGE / 2 * float(spread @ weights**2)
+        gradient = share / count - prior * good / positives + _RIDGE * spread * weights
+        return risk, bad_risk, gradient, curvature.reshape(n, n) / count + np.diag(_RIDGE * spread + 1e-9)
+
+    weights, step = np.zeros(n), None
+    risk, _, gradient, curvature = evaluated(weights)
+    for _ in range(_MOST_PASSES):
+        if step is None:
+            step = -np.linalg.solve(curvature, gradient)
+        new_risk, bad_risk, new_gradient, new_curvature = evaluated(weights + step)
+        if new_risk > risk or bad_risk < 0:
+            step = step / 2
+            continue
+        gain = risk - new_risk
+        weights, risk, gradient, curvature, step = weights + step, new_risk, new_gradient, new_curvature, None
+        if gain < 1e-6:
+            break
+    return weights
+
+
+def estimate_prior(positives: np.ndarray, everything: np.ndarray) -> float:
+    """Share of good documents among all, from how many of each have every score, lowest score first."""
+    good, found = (np.cumsum(counts[::-1]) / counts.sum() for counts in (positives, everything))
+    # Two standard errors are added to the ratio to compare, so that few documents don't decide.
+    error = np.sqrt(found * (1 - found) / everything.sum()) + np.sqrt(good * (1 - good) / positives.sum())
+    enough = good >= _LEAST_ACCEPTED
+    best = np.argmin((found[enough] + 2 * error[enough]) / good[enough])
+    return float(min(1.0, found[enough][best] / good[enough][best]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -114,34 +176,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % HELD_OUT_FOLDS == 0, F.lit(False))
 
 
-def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    """Features of the ``limit`` rows with the smallest id hash.
-
-    Hashes above a cut-off go first, so tasks send little more than ``limit`` rows in all.
-    """
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    near = rows.where(order <= int((1 << 40) * min(1.0, 1.1 * limit / max(1, rows.count()))))
-    picked = near.orderBy(order, "doc_id").limit(limit).select("features").toPandas()
-    return np.array(picked["features"].tolist(), dtype=np.float64).reshape(-1, N_FEATURES)
-
-
-def fit_quality(features: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> np.ndarray:
-    """Fit the classifier on ``features`` (doc_id, features) and ``labels`` (doc_id, quality).
+def fit_quality(features: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Fit the classifier on ``features`` (doc_id, features) and the good documents of ``labels`` (doc_id, quality).
 
-    Null ids or labels are ignored, as are labels of held-out documents.
-    Without a single usable positive label or document all weights are zero.
+    Only labels with quality 1 count, and none of a held-out document.  Without
+    a single usable one all weights are zero.
     """
-    usable = (
-        labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
-    )
-    prior = usable.agg(F.avg("quality")).first()[0]
-    positives = _sample(features.join(usable.where("quality = 1"), "doc_id", "left_semi"), max_fit_rows)
-    unlabelled = _sample(features.where(~held_out(F.col("doc_id"))), max_fit_rows)
-    if not len(positives) or not len(unlabelled):
+    good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select("doc_id", F.lit(True).alias("trusted")).distinct()
+    rows = features.where(~held_out(F.col("doc_id"))).join(good, "doc_id", "left")
+    rows = rows.select("features", F.coalesce("trusted", F.lit(False)).alias("trusted")).checkpoint()
+    if rows.where("trusted").isEmpty():
         return np.zeros(N_FEATURES + 1)
-    return fit_non_negative(positives, unlabelled, PRIOR_MARGIN * float(prior))
+    step = F.floor(_score(F.col("features"), fit_non_negative(rows, _FIRST_PRIOR)) / _SCORE_STEP)
+    scores = rows.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("trusted"), 1)).alias("good"))
+    scores = scores.toPandas().sort_values("step")
+    prior = estimate_prior(scores["good"].to_numpy(), scores["n"].to_numpy())
+    return fit_non_negative(rows, PRIOR_MARGIN * prior)
 
 
 def _score(features: Column, weights: np.ndarray) -> Column:
@@ -156,7 +206,7 @@ def _text_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", _features(docs).alias("features")).checkpoint()
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text): ``doc_id, held_out, score, predicted``.
 
     Null and empty texts are scored like any text without words.  Repeated
@@ -164,15 +214,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FI
     :func:`fit_quality`) scores every row 0.5.
     """
     features = _text_features(docs)
-    weights = fit_quality(features, labels, max_fit_rows)
+    weights = fit_quality(features, labels)
     return features.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), _score(F.col("features"), weights).alias("score")
     ).withColumn("predicted", (F.col("score") >= ACCEPT_SCORE).cast("int"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, with all their columns."""
-    weights = fit_quality(_text_features(docs), labels, max_fit_rows)
+    weights = fit_quality(_text_features(docs), labels)
     return docs.where(_score(_features(docs), weights) >= ACCEPT_SCORE)
 
 

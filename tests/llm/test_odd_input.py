@@ -40,12 +40,13 @@ def _docs(spark, rows):
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_one_result_per_row(spark, name):
-    assert OPERATORS[name](_docs(spark, ROWS)).count() == len(ROWS)
+    # Collected, not counted: counting would skip what the columns need.
+    assert len(OPERATORS[name](_docs(spark, ROWS)).collect()) == len(ROWS)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_empty_table_gives_empty_result(spark, name):
-    assert OPERATORS[name](_docs(spark, [])).count() == 0
+    assert OPERATORS[name](_docs(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("rows", [ROWS, []])
@@ -56,7 +57,7 @@ def test_pipeline_stages_keep_the_columns(spark, tmp_path, rows):
         result = stage(spark, docs, str(tmp_path))
         assert result.schema.simpleString() == docs.schema.simpleString()
         docs = result.checkpoint()
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
+    assert len(corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()) == docs.count()
 
 
 def test_pages_and_vectors(spark):

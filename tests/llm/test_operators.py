@@ -94,11 +94,18 @@ def test_classifier_on_held_out_documents(spark):
     bad = [" ".join(w + "$$$" for w in t.split()) if i % 2 else " ".join(t.split()[:2] * 20) for i, t in enumerate(_texts(6, 60))]
     truth = {i: int(i < 300) for i in range(360)}
     docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id bigint, text string")
-    labels = spark.createDataFrame(list(truth.items()), "doc_id bigint, quality int")
+    # Only good documents have a label.
+    labels = spark.createDataFrame([(i, 1) for i, good in truth.items() if good], "doc_id bigint, quality int")
     scored = [r for r in quality.score_quality(docs, labels).collect() if r.held_out]
     assert len(scored) > 40 and np.mean([r.predicted == truth[r.doc_id] for r in scored]) >= 0.95
 
 
+def test_prior_comes_from_the_highest_scores():
+    # 60 good and 40 bad documents a hundred; only bad ones have the lowest scores.
+    good, bad = np.array([0, 10, 200, 390]), np.array([300, 90, 10, 0])
+    assert abs(quality.estimate_prior(good, good + bad) - 0.6) < 0.02
+
+
 def test_sketches_merge_and_estimate():
     a, b = (" ".join(_texts(s, 1, 3000)) for s in (1, 2))
     own, other = fingerprint.sketch(a), fingerprint.sketch(b)
@@ -166,3 +173,36 @@ def test_host_decides_about_a_page_without_text(spark):
     pages += [(20, "http://a.example.de/x", "<html lang=en>"), (21, "http://b.example.com/x", "")]
     got = language_id.identify_languages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), known)
     assert {r.page_id: r.language for r in got.collect()} == {i: "de" if i < 10 or i == 20 else "en" for i, *_ in pages}
+
+
+def test_a_page_is_not_its_own_prior(spark):
+    english, german = "the cat and the dog were in the house with us", "der hund und die katze waren mit uns in dem haus"
+    known = spark.createDataFrame([(english, "en"), (german, "de")], "text string, lang string")
+    pages = [(i, f"http://h{i}.example/", f"<p>{(english, german)[i % 2]}</p>") for i in range(8)]
+    # The short text of the last page fits both languages; alone on its host and suffix, it learns nothing from itself.
+    pages.append((8, "http://alone.test/", "<p>us</p>"))
+    got = language_id.identify_languages(spark.createDataFrame(pages, "page_id bigint, url string, html string"), known)
+    row = {r.page_id: r for r in got.collect()}
+    text = language_id.trigram_buckets("us")
+    languages, logs = language_id.train_trigrams(known)
+    own = np.exp(logs[:, text].sum(axis=1) * min(1.0, language_id.TEXT_WEIGHT / len(text)))
+    assert row[8].language == languages[own.argmax()]
+    assert row[8].probability == pytest.approx((own / own.sum()).max(), abs=0.02)
+
+
+def test_ranges_tell_close_sets():
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2)
+    # Sets of 1000 that share 900, 850 and 600 values with the first: similarities 0.82, 0.74 and 0.43.
+    sets = [np.sort(np.concatenate([base[:n], base[1000 + 300 * i : 2000 - n + 300 * i]])) for i, n in enumerate((1000, 900, 850, 600))]
+    minima = np.stack([near_dup.range_minima(s) for s in sets])
+    assert near_dup.close_enough(minima, 0, np.array([1, 2, 3])).tolist() == [True, True, False]
+    assert near_dup.similar_sets(np.array([s.tobytes() for s in sets], dtype=object))(0, np.array([1, 2, 3])).tolist() == [True, False, False]
+
+
+def test_collisions_are_counted_in_full_or_given_up():
+    rng = np.random.default_rng(6)
+    marks = rng.integers(0, 2, (200, near_dup.COORDINATES)).astype(np.uint8)
+    others = np.arange(5, 200)
+    want = (marks[others] == marks[3]).sum(axis=1) >= near_dup.MATCHES
+    assert np.array_equal(near_dup.colliding(np.ascontiguousarray(marks.T), 3, others), want)
