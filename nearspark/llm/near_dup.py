@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 from nearspark.llm.shingle_hash import mix64, shingle_set
 from nearspark.operators.components import connected_components
 from nearspark.plans.tables import load
-from nearspark.session import checkpoint_root
+from nearspark.session import checkpoint_root, stored
 
 COORDINATES = 64
 MATCHES = 30
@@ -331,7 +331,8 @@ def _true_links(docs: DataFrame, nodes: DataFrame, id_type: str) -> DataFrame:
         "node", F.struct(F.xxhash64("hub", "at").alias("part"), "hub", F.lit(True).alias("is_hub")).alias("post")
     )
     posts = as_member.unionByName(as_hub).groupBy("node").agg(F.collect_list("post").alias("posts"))
-    compared = with_sets(posts).select("node", "shingles", F.explode("posts").alias("post")).select("post.*", "node", "shingles")
+    # Stored, these tables have a known size: Spark shuffles the texts for a large one only.
+    compared = with_sets(stored(posts, "texts-to-verify")).select("node", "shingles", F.explode("posts").alias("post")).select("post.*", "node", "shingles")
     first = _gathered(compared).mapInPandas(_verified, _links(id_type)).distinct().checkpoint()
 
     # Groups of three or more that this left apart are searched on.
@@ -344,7 +345,7 @@ def _true_links(docs: DataFrame, nodes: DataFrame, id_type: str) -> DataFrame:
         .where("members > 2 and a < b")
         .select("component", "total")
     )
-    rest = with_sets(placed.join(apart, "component").select("node", "component", "total", "label", "minima"))
+    rest = with_sets(stored(placed.join(apart, "component").select("node", "component", "total", "label", "minima"), "texts-still-apart"))
     lists = _in_parts(rest, "component", F.col("total") / PART_SHINGLES, "label", "minima", "shingles")
     return first.unionByName(lists.mapInPandas(_connecting, _links(id_type)))
 
