@@ -12,21 +12,20 @@ component.  The links are found in these steps:
    only this prefix is posted, and pairs that nobody else holds are skipped.
    Passages that many documents quote stay out of the prefixes that way.
 3. Within a posting list, collisions are counted coordinate by coordinate, and
-   members that can't reach ``MATCHES`` any more are skipped.  A pair at 0.75
-   agrees in 48 coordinates on average and misses ``MATCHES`` about once in two
-   million.  Texts that reach it join a family.
-4. Pages of one template reach it too.  So within a family finer sketches are
-   compared, the smallest shingle of each of 256 ranges of hashes, and only pairs
-   within five standard errors of 0.75 stay candidates.
-5. Candidates are verified on their full shingle sets: first each text with one
-   partner, which settles most groups at once.  In groups that are still apart, only
-   candidates not connected yet are compared.
-
-Lists and families are walked as a graph search that compares a text with the
-members not reached yet, so a group of n mutual copies takes about n comparisons
-and emits fewer than n pairs.  A group too large for a task is cut into parts, and
-every pair of parts is searched by a task of its own, so no group, however large,
-is held in one place.
+   members that can't reach ``MATCHES`` any more are skipped.  Texts that reach it
+   are joined into families.  A pair at 0.75 agrees in 48 coordinates on average and
+   misses ``MATCHES`` about once in two million.
+4. Pages of one template reach it too.  So within a family finer sketches, the
+   smallest shingle of each of 256 ranges of hashes, pick the candidates: pairs
+   within five standard errors of 0.75.  Only these are compared on their full
+   shingle sets, unless others connect them already, and only true links lead to
+   the components.
+
+Steps 3 and 4 walk each group as a graph search that compares a text with the
+members not reached yet, so a group of n mutual copies takes about n
+comparisons and emits fewer than n links instead of all its pairs.  A group
+too large for a task is cut into parts, and every pair of parts is searched by
+a task of its own, so no group, however large, is held in one place.
 """
 
 from __future__ import annotations
@@ -43,15 +42,15 @@ from pyspark.sql import functions as F
 from nearspark.llm.shingle_hash import mix64, shingle_set
 from nearspark.operators.components import connected_components
 from nearspark.plans.tables import load
-from nearspark.session import checkpoint_root, stored
+from nearspark.session import checkpoint_root
 
 COORDINATES = 64
 MATCHES = 30
 PERCENT = 75
 RANGES = 256
 STANDARD_ERRORS = 5
-# A task holds two parts of a group at a time: at most this many signatures or
-# sketches (64 and 256 bytes each) or shingles (8 bytes each) a part.
+# A task holds two parts of a group at a time: at most this many signatures
+# (64 bytes each) or shingles (8 bytes each) a part.
 PART_SIGNATURES = 4096
 PART_SHINGLES = 1 << 21
 _STRIDE = 16
@@ -77,7 +76,7 @@ def range_minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(texts: pd.Series) -> pd.DataFrame:
-    """Set size, a hash of the whole set, the signature (coordinate-value pairs and low bytes) and the finer sketch."""
+    """Set size, a hash of the whole set, and the signature: coordinate-value pairs and low bytes."""
     out = []
     for text in texts:
         shingles = shingle_set(text)
@@ -85,11 +84,10 @@ def _describe(texts: pd.Series) -> pd.DataFrame:
             values = signature(shingles)
             pairs = values | (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32))
             set_key = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-            minima = range_minima(shingles).tobytes()
-            out.append((len(shingles), set_key, pairs.astype(np.int64), values.astype(np.uint8).tobytes(), minima))
+            out.append((len(shingles), set_key, pairs.astype(np.int64), values.astype(np.uint8).tobytes()))
         else:
-            out.append((0, None, None, None, None))
-    return pd.DataFrame(out, columns=["n_shingles", "set_key", "pairs", "marks", "minima"])
+            out.append((0, None, None, None))
+    return pd.DataFrame(out, columns=["n_shingles", "set_key", "pairs", "marks"])
 
 
 def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
@@ -114,66 +112,57 @@ def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
         yield whole()
 
 
-def _search(
-    size: int, linked: Callable[[int, np.ndarray], np.ndarray], labels: np.ndarray | None = None
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect the same members as a full comparison would: a member, and others that it reaches first.
+def _search(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """The sets of two or more members that links connect, as a full comparison would find them.
 
     ``linked(i, others)`` tells which of ``others`` member ``i`` is linked with.
-    Members with equal ``labels`` are connected from the start.
     """
     waiting = np.arange(size)
     while len(waiting):
-        new = waiting == waiting[0]
-        reached: list[int] = []
-        done = -1
-        while True:
-            if labels is not None and new.any():
-                new = np.isin(labels[waiting], labels[waiting[new]])
-            reached.extend(waiting[new].tolist())
-            waiting = waiting[~new]
+        reached, waiting = [int(waiting[0])], waiting[1:]
+        done = 0
+        while done < len(reached) and len(waiting):
+            hit = linked(reached[done], waiting)
+            reached.extend(waiting[hit].tolist())
+            waiting = waiting[~hit]
             done += 1
-            if done == len(reached) or not len(waiting):
-                break
-            new = linked(reached[done], waiting)
-            if new.any():
-                yield reached[done], waiting[new]
+        if len(reached) > 1:
+            yield np.array(reached)
 
 
-def _pairs(groups: Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]]) -> Iterator[pd.DataFrame]:
-    """Links ``src, dst`` of groups of ids.
+def _stars(groups: Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]) -> Iterator[pd.DataFrame]:
+    """Edges from the smallest id of each linked set to the others, for groups of ids and their sets.
 
-    Groups with much the same members give much the same links, which collapse.
+    Groups with much the same members give much the same edges, which collapse.
     """
-    sources: list[np.ndarray] = []
+    hubs: list[np.ndarray] = []
     others: list[np.ndarray] = []
 
-    def links() -> pd.DataFrame:
-        return pd.DataFrame({"src": np.concatenate(sources), "dst": np.concatenate(others)}).drop_duplicates()
+    def edges() -> pd.DataFrame:
+        return pd.DataFrame({"src": np.concatenate(hubs), "dst": np.concatenate(others)}).drop_duplicates()
 
     for ids, found in groups:
-        for member, reached in found:
-            sources.append(np.repeat(ids[member], len(reached)))
-            others.append(ids[reached])
-        if len(sources) >= 10_000:
-            yield links()
-            sources, others = [], []
-    if sources:
-        yield links()
-
-
-def _rows(column: np.ndarray, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint8).reshape(-1, width)
+        for members in found:
+            own = np.sort(ids[members])
+            hubs.append(np.repeat(own[:1], len(own) - 1))
+            others.append(own[1:])
+        if len(hubs) >= 10_000:
+            yield edges()
+            hubs, others = [], []
+    if hubs:
+        yield edges()
 
 
 def colliding(columns: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
     """Which of ``others`` agree with member ``i`` in ``MATCHES`` of the signatures' ``columns``."""
     counts = np.zeros(len(others), dtype=np.int16)
     left = np.arange(len(others))
-    for first in range(0, COORDINATES, _STRIDE):
-        some = columns[first : first + _STRIDE]
+    # Short lists are counted in one go.
+    stride = _STRIDE if len(others) > 100 else COORDINATES
+    for first in range(0, COORDINATES, stride):
+        some = columns[first : first + stride]
         counts[left] += (some[:, others[left]] == some[:, i, None]).sum(axis=0, dtype=np.int16)
-        left = left[counts[left] + COORDINATES - first - _STRIDE >= MATCHES]
+        left = left[counts[left] + COORDINATES - first - stride >= MATCHES]
         if not len(left):
             break
     return counts >= MATCHES
@@ -189,28 +178,23 @@ def close_enough(minima: np.ndarray, i: int, others: np.ndarray) -> np.ndarray:
 
 
 def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between members of a posting list whose signatures collide often enough."""
+    """Edges between members of a posting list whose signatures agree in ``MATCHES`` coordinates."""
 
-    def searched() -> Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]]:
+    def searched() -> Iterator[tuple[np.ndarray, Iterator[np.ndarray]]]:
         for group in _groups(batches):
-            columns = np.ascontiguousarray(_rows(group["marks"], COORDINATES).T)
-            yield group["node"], _search(len(group["node"]), functools.partial(colliding, columns))
-
-    return _pairs(searched())
+            marks = np.frombuffer(b"".join(group["marks"]), dtype=np.uint8).reshape(-1, COORDINATES)
+            yield group["node"], _search(len(marks), functools.partial(colliding, np.ascontiguousarray(marks.T)))
 
+    return _stars(searched())
 
-def _close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between members of a family whose finer sketches are close enough."""
-
-    def searched() -> Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]]:
-        for group in _groups(batches):
-            yield group["node"], _search(len(group["node"]), functools.partial(close_enough, _rows(group["minima"], RANGES)))
 
-    return _pairs(searched())
+def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Edges between members of a family whose full shingle sets are similar enough."""
+    return _stars((group["node"], _connected_sets(group["shingles"])) for group in _groups(batches))
 
 
 def similar_sets(shingles: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Tells which members are similar enough, from the shingles of each as bytes."""
+    """Tells which members are similar enough, from the sorted shingles of each as bytes."""
     sets = [np.frombuffer(s, dtype=np.uint64) for s in shingles]
 
     def linked(i: int, others: np.ndarray) -> np.ndarray:
@@ -225,43 +209,21 @@ def similar_sets(shingles: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray
     return linked
 
 
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between one text and its candidates, which come in a group with it."""
-
-    def compared() -> Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]]:
-        for group in _groups(batches):
-            hubs = np.flatnonzero(group["is_hub"])
-            others = np.flatnonzero(~group["is_hub"].astype(bool))
-            similar = similar_sets(group["shingles"])
-            yield group["node"], ((h, o[similar(h, o)]) for h in hubs for o in (others[group["hub"][others] == group["node"][h]],))
-
-    return _pairs(compared())
-
-
-def _connecting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between candidates of a group that others have not connected yet."""
-
-    def searched() -> Iterator[tuple[np.ndarray, Iterator[tuple[int, np.ndarray]]]]:
-        for group in _groups(batches):
-            minima, similar = _rows(group["minima"], RANGES), similar_sets(group["shingles"])
-
-            def linked(i: int, others: np.ndarray, minima=minima, similar=similar) -> np.ndarray:
-                hit = close_enough(minima, i, others)
-                hit[hit] = similar(i, others[hit])
-                return hit
-
-            yield group["node"], _search(len(minima), linked, group["label"])
-
-    return _pairs(searched())
+def _connected_sets(shingles: np.ndarray) -> Iterator[np.ndarray]:
+    """The sets of members that similarity connects; only candidates are compared in full."""
+    similar = similar_sets(shingles)
+    minima = np.stack([range_minima(np.frombuffer(s, dtype=np.uint64)) for s in shingles])
 
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        hit = close_enough(minima, i, others)
+        hit[hit] = similar(i, others[hit])
+        return hit
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Rows of equal ``part`` together, by id."""
-    return rows.repartition("part").sortWithinPartitions("part", "node")
+    return _search(len(shingles), linked)
 
 
-def _in_parts(members: DataFrame, group: str, parts: Column, *payload: str) -> DataFrame:
-    """Rows ``part, node`` and payload: each group once, or once for every pair of its parts.
+def _in_parts(members: DataFrame, group: str, parts: Column, payload: str) -> DataFrame:
+    """Rows ``part, node, payload``: each group once, or once for every pair of its parts.
 
     A member of a group in ``n`` parts goes to the ``n`` pairs that hold its own
     part.  ``part`` is a hash; two groups that share one are searched together,
@@ -272,16 +234,15 @@ def _in_parts(members: DataFrame, group: str, parts: Column, *payload: str) -> D
         F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1),
         lambda other: F.xxhash64(F.col(group), F.least(own, other), F.greatest(own, other)),
     )
-    return _gathered(
-        members.withColumn("_parts", F.greatest(F.lit(1), F.ceil(parts)).cast("bigint")).select(F.explode(pair).alias("part"), "node", *payload)
+    return (
+        members.withColumn("_parts", F.greatest(F.lit(1), F.ceil(parts)).cast("bigint"))
+        .select(F.explode(pair).alias("part"), "node", payload)
+        .repartition("part")
+        .sortWithinPartitions("part")
     )
 
 
-def _links(id_type: str) -> str:
-    return f"src {id_type}, dst {id_type}"
-
-
-def _families(nodes: DataFrame, id_type: str) -> DataFrame:
+def _families(nodes: DataFrame) -> DataFrame:
     """``node, component``: representatives joined by signatures that agree often enough."""
     pairs = nodes.select("node", F.explode("pairs").alias("pair"))
     held = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").checkpoint()
@@ -295,59 +256,8 @@ def _families(nodes: DataFrame, id_type: str) -> DataFrame:
     prefix = ranked.where(room > 0).select("node", F.explode(F.slice("shared", F.lit(1), room)).alias("post"))
     posted = prefix.select("node", "post.*").join(nodes.select("node", "marks"), "node")
     lists = _in_parts(posted, "pair", F.col("holders") / PART_SIGNATURES, "marks")
-    return connected_components(lists.mapInPandas(_agreeing, _links(id_type)))
-
-
-def _candidates(nodes: DataFrame, id_type: str) -> DataFrame:
-    """``src, dst``: pairs whose sketches are close enough, and that connect all such pairs."""
-    family = _families(nodes, id_type)
-    sizes = family.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    members = family.join(sizes, "component").join(nodes.select("node", "minima"), "node")
-    lists = _in_parts(members, "component", F.col("members") / PART_SIGNATURES, "minima")
-    return lists.mapInPandas(_close, _links(id_type)).distinct().checkpoint()
-
-
-def _true_links(docs: DataFrame, nodes: DataFrame, id_type: str) -> DataFrame:
-    """``src, dst``: pairs of representatives whose full shingle sets are similar enough, and that connect all such pairs."""
-    candidates = _candidates(nodes, id_type)
-    described = nodes.select("node", "n_shingles", "minima")
-    shingles = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t).tobytes()), "binary")
-
-    # Another row with the id of a representative may have no words.
-    texts = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
-
-    def with_sets(rows: DataFrame) -> DataFrame:
-        return texts.join(rows, "node").withColumn("shingles", shingles("text"))
-
-    # Each text is compared with one partner, its hub; a hub goes to every part of its group.
-    stars = candidates.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("hub"))
-    stars = stars.join(described.select("node", "n_shingles"), "node").checkpoint()
-    hubs = stars.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("bigint").alias("parts")).checkpoint()
-    as_member = stars.join(hubs, "hub").select(
-        "node", F.struct(F.xxhash64("hub", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("part"), "hub", F.lit(False).alias("is_hub")).alias("post")
-    )
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    as_hub = hubs.select(F.col("hub").alias("node"), "hub", every.alias("at")).select(
-        "node", F.struct(F.xxhash64("hub", "at").alias("part"), "hub", F.lit(True).alias("is_hub")).alias("post")
-    )
-    posts = as_member.unionByName(as_hub).groupBy("node").agg(F.collect_list("post").alias("posts"))
-    # Stored, these tables have a known size: Spark shuffles the texts for a large one only.
-    compared = with_sets(stored(posts, "texts-to-verify")).select("node", "shingles", F.explode("posts").alias("post")).select("post.*", "node", "shingles")
-    first = _gathered(compared).mapInPandas(_verified, _links(id_type)).distinct().checkpoint()
-
-    # Groups of three or more that this left apart are searched on.
-    group = connected_components(candidates)
-    label = connected_components(first).withColumnRenamed("component", "label")
-    placed = group.join(label, "node", "left").withColumn("label", F.coalesce("label", "node")).join(described, "node").checkpoint()
-    apart = (
-        placed.groupBy("component")
-        .agg(F.count(F.lit(1)).alias("members"), F.min("label").alias("a"), F.max("label").alias("b"), F.sum("n_shingles").alias("total"))
-        .where("members > 2 and a < b")
-        .select("component", "total")
-    )
-    rest = with_sets(stored(placed.join(apart, "component").select("node", "component", "total", "label", "minima"), "texts-still-apart"))
-    lists = _in_parts(rest, "component", F.col("total") / PART_SHINGLES, "label", "minima", "shingles")
-    return first.unionByName(lists.mapInPandas(_connecting, _links(id_type)))
+    id_type = nodes.schema["node"].dataType.simpleString()
+    return connected_components(lists.mapInPandas(_agreeing, f"src {id_type}, dst {id_type}"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -362,7 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    describe = F.pandas_udf(_describe, "n_shingles bigint, set_key binary, pairs array<bigint>, marks binary, minima binary")
+    describe = F.pandas_udf(_describe, "n_shingles bigint, set_key binary, pairs array<bigint>, marks binary")
     described = docs.select("doc_id", F.xxhash64("text").alias("content"), describe(text).alias("d")).select(
         "doc_id", "content", "d.*"
     )
@@ -370,10 +280,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = (
         described.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("pairs", "marks", "minima", "n_shingles")])
+        .agg(F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("pairs", "marks", "n_shingles")])
         .checkpoint()
     )
-    components = connected_components(_true_links(docs, sets, docs.schema["doc_id"].dataType.simpleString()))
+    family = _families(sets)
+    members = family.join(sets.select("node", "n_shingles"), "node")
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("total")).checkpoint()
+    shingles = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t).tobytes()), "binary")
+    # Another row with the id of a representative may have no words.
+    full = (
+        docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+        .select(F.col("doc_id").alias("node"), text.alias("text"))
+        .join(members.join(sizes, "component"), "node")
+        .select("node", "component", "total", shingles("text").alias("shingles"))
+    )
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    links = _in_parts(full, "component", F.col("total") / PART_SHINGLES, "shingles").mapInPandas(
+        _similar, f"src {id_type}, dst {id_type}"
+    )
+    components = connected_components(links)
     by_set = (
         sets.select("set_key", "node")
         .join(components, "node", "left")
