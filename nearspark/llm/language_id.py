@@ -169,7 +169,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b) + SMOOTHING_PAGES
         return F.zip_with(own, parent, lambda n, above: (n + above * SMOOTHING_PAGES) / total)
 
-    all_pages = F.lit([float(n) for n in counted().first()["own"] or [0.0] * len(languages)])
+    all_pages = F.lit([float(n or 0) for n in counted().first()["own"]])
     suffixes = counted("suffix").withColumnRenamed("own", "of_suffix")
     domains = counted("suffix", "domain").withColumnRenamed("own", "of_domain").join(suffixes, "suffix")
     hosts = counted("domain", "host").withColumnRenamed("own", "of_host").join(domains, "domain")
