@@ -128,7 +128,9 @@ def test_each_document_is_compared_with_the_next(spark, monkeypatch):
 
 
 def test_nearest_codes_match_a_full_comparison(spark, monkeypatch):
+    # Small blocks, so that the index has several parts and each of them several pieces.
     monkeypatch.setattr(binary_search, "BLOCK_CODES", 100)
+    monkeypatch.setattr(binary_search, "BLOCK_QUERIES", 2)
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(60, 40)), 5, axis=0) + rng.normal(size=(300, 40)) * 0.4
     vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
@@ -141,6 +143,15 @@ def test_nearest_codes_match_a_full_comparison(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_code_width_follows_the_vectors_and_copies_of_a_code_rank_by_id(spark):
+    # Vectors 0 to 29 are equal; the others differ from them, and in part from each other, beyond component 64.
+    rows = [(i, [1.0] * 70) for i in range(30)] + [(30 + i, [1.0] * (69 - i) + [-1.0] * (i + 1)) for i in range(3)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = binary_search.nearest_codes(vectors, vectors.where("vec_id in (2, 29, 32)"), k=3)
+    want = [(2, 1, 0, 0), (2, 2, 1, 0), (2, 3, 3, 0), (29, 1, 0, 0), (29, 2, 1, 0), (29, 3, 2, 0), (32, 1, 31, 1), (32, 2, 30, 2), (32, 3, 0, 3)]
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_copied_secrets_are_examples_and_own_ones_live(spark):
     # Made-up credentials: the first is with four owners, the second with one.
     copied, own = 'password = "0123456789abcdef01"', "see https://user:s3cretWord@host/"
