@@ -18,7 +18,7 @@ from nearspark.operators import banding, candidates, components, corpus, minhash
 from nearspark.plans.tables import load
 from nearspark.session import checkpoint_root, scratch_path, stored
 from nearspark.sources import updates
-from nearspark.streaming.tables import merge_snapshot, newest_snapshot
+from nearspark.streaming.tables import merge_buckets, read_buckets
 
 THRESHOLD = 0.3
 CONTAINED = 0.8
@@ -84,8 +84,9 @@ def update_current_documents(spark: SparkSession, rows: DataFrame, table_dir: st
     ``run`` numbers the updates of ``table_dir`` from 0.  An update that was
     stopped is repeated under its number; rows merged before change nothing.
     """
-    merge_snapshot(rows.select(*CORPUS_COLUMNS), table_dir, run, corpus.latest_versions)
-    return newest_snapshot(spark, table_dir)
+    merge_buckets(rows.select(*CORPUS_COLUMNS), table_dir, run, "doc_id", corpus.latest_versions)
+    current = read_buckets(spark, table_dir)
+    return rows.select(*CORPUS_COLUMNS).limit(0) if current is None else current
 
 
 def corpus_latest_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

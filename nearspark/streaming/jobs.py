@@ -20,10 +20,10 @@ from nearspark.plans import signature_jobs
 from nearspark.sources import signatures as sigsrc
 from nearspark.streaming.tables import (
     TOMBSTONE,
-    merge_snapshot,
-    newest_snapshot,
+    merge_buckets,
     read_appended,
     read_before,
+    read_buckets,
     read_latest_per_key,
     write_epoch,
 )
@@ -125,19 +125,19 @@ def read_candidate_groups(spark: SparkSession, out_root: str) -> DataFrame:
 def start_latest_documents(docs: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert arriving document rows into a current-version table (newest fetch wins).
 
-    Each micro-batch is merged into the stored table, so late older versions
-    and re-sent rows never replace a newer row.
+    Each micro-batch is merged into the stored key buckets that it touches, so late
+    older versions and re-sent rows never replace a newer row.
     """
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        merge_snapshot(batch, out_root, epoch_id, corpus.latest_versions)
+        merge_buckets(batch, out_root, epoch_id, "doc_id", corpus.latest_versions)
 
     return _start(docs, checkpoint, sink, trigger)
 
 
 def read_latest_documents(spark: SparkSession, out_root: str) -> DataFrame:
     """The current table: one row per document, its newest fetch."""
-    current = newest_snapshot(spark, out_root)
+    current = read_buckets(spark, out_root)
     return spark.createDataFrame([], DOC_SCHEMA) if current is None else current
 
 
@@ -335,14 +335,15 @@ def start_bucket_index_upsert(
             "doc_id", F.lit(None).cast("bigint").alias("band"), F.lit(None).cast("bigint").alias("bucket"),
             F.lit(True).alias(TOMBSTONE), "fetched_at",
         )
-        merge_snapshot(stamped.unionByName(empty), out_root, epoch_id, newest_only)
+        # Stored once, since its keys are read before its rows.
+        merge_buckets(stamped.unionByName(empty).checkpoint(), out_root, epoch_id, "doc_id", newest_only)
 
     return _start(docs, checkpoint, sink, trigger)
 
 
 def read_bucket_index(spark: SparkSession, out_root: str) -> DataFrame:
     """Current index: the band buckets of each document's newest version."""
-    index = newest_snapshot(spark, out_root)
+    index = read_buckets(spark, out_root)
     if index is None:
         return spark.createDataFrame([], INDEX_SCHEMA)
     return index.where(~F.col(TOMBSTONE)).select("doc_id", "band", "bucket")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nearspark.operators import corpus, similarity
 from nearspark.plans import corpus_jobs
 from nearspark.sources import signatures as sigsrc
-from nearspark.streaming import jobs
+from nearspark.streaming import jobs, tables
 
 T0 = dt.datetime(2026, 3, 1)
 DOC_SCHEMA = "doc_id bigint, origin string, lang string, body string, fetched_at timestamp, ingested_at timestamp"
@@ -161,3 +161,21 @@ def test_late_first_rows_pass_and_late_copies_are_reported_once(spark, scratch):
     assert sorted(r.body for r in jobs.read_passed_rows(spark, scratch + "/dd").collect()) == ["new", "old", "x"]
     _run(jobs.start_out_of_order_versions(_stream(spark, DOC_SCHEMA, src), scratch + "/ooo", scratch + "/ck2"))
     assert [(r.doc_id, r.delay) for r in jobs.read_out_of_order_versions(spark, scratch + "/ooo").collect()] == [(1, 8 * 3600.0)]
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
+    def newest(rows):
+        return rows.groupBy("doc_id").agg(F.max("n").alias("n"))
+
+    def upsert(rows, epoch):
+        tables.merge_buckets(spark.createDataFrame(rows, "doc_id bigint, n bigint"), scratch, epoch, "doc_id", newest, buckets=16)
+        return sorted(map(tuple, tables.read_buckets(spark, scratch).collect()))
+
+    assert tables.read_buckets(spark, scratch) is None
+    assert upsert([(i, 1) for i in range(100)], 1) == [(i, 1) for i in range(100)]
+    want = [(i, 5 if i == 7 else 1) for i in range(100)]
+    assert upsert([(7, 5), (7, 0)], 2) == want
+    assert len([n for n in os.listdir(f"{scratch}/rows/epoch=1") if n.startswith("key_bucket=")]) == 16
+    assert len([n for n in os.listdir(f"{scratch}/rows/epoch=2") if n.startswith("key_bucket=")]) == 1
+    assert upsert([(7, 5), (7, 0)], 2) == want  # a replay
+    assert upsert([], 3) == want
