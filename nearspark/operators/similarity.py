@@ -13,7 +13,8 @@ and avoids comparing every pair of documents that share some shingle:
 3. A length filter (``t |A| <= |B| <= |A| / t``) prunes pairs inside the join.
 4. Candidates are verified with the exact intersection of their sorted sets.
 
-Large prefix groups are split across tasks by :mod:`nearspark.operators.pairs`.
+Documents that share a prefix shingle with very many others, such as a template's
+pages, are compared by :mod:`nearspark.operators.blocks` instead of steps 3 and 4.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearspark.operators.blocks import deal_into_blocks, similar_in_blocks
 from nearspark.operators.pairs import pairs_within_groups
 from nearspark.session import stored
 
@@ -28,6 +30,10 @@ from nearspark.session import stored
 # widens the candidate set, never narrows it.
 _EPS = 1e-9
 
+# A prefix shingle that makes more candidates than this for each of its documents is
+# frequent: its pairs are found in blocks.
+FREQUENT_DOCS = 32
+
 
 def rounded_similarity(jaccard: Column | str) -> Column:
     """``floor(j * 100 + 0.5) / 100`` on the binary double (23/40 gives 0.57)."""
@@ -119,19 +125,27 @@ def pair_jaccard(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     return overlap.select("doc_a", "doc_b", j.alias("jaccard"), rounded_similarity(j).alias("similarity"))
 
 
-def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
+def shared_shingles(shingles: DataFrame) -> DataFrame:
+    """Shingles of several documents, with their number ``df``, as a stored table.
+
+    Joined as a plain table, the rows of a very common one can be spread over many tasks.
+    """
+    freq = distinct_shingles(shingles).groupBy("shingle_id").agg(F.count(F.lit(1)).alias("df"))
+    return stored(freq.where("df > 1 and shingle_id is not null"), "shingle-frequencies")
+
+
+def prefix_tokens(shingles: DataFrame, threshold: float, freq: DataFrame | None = None) -> DataFrame:
     """Prefix shingles of every document for threshold ``threshold``.
 
-    Returns ``doc_id, shingle_id, n, pos`` (``n`` the size of the set,
+    Returns ``doc_id, shingle_id, n, pos, early`` (``n`` the size of the set,
     ``pos`` the 1-based rank in the global order) for the
     ``n - ceil(threshold * n) + 1`` rarest shingles of each document, rarest
-    by document frequency with ties broken by shingle id.
+    by document frequency with ties broken by shingle id.  ``freq`` are the
+    :func:`shared_shingles`, if they are stored already.
     """
-    distinct = distinct_shingles(shingles)
-    # Only shingles of several documents are stored: joined as a plain table,
-    # the rows of a very common one can be spread over many tasks.
-    freq = distinct.groupBy("shingle_id").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    ranked = distinct.join(stored(freq, "shingle-frequencies"), "shingle_id", "left").fillna(1, ["df"])
+    distinct = distinct_shingles(shingles).where(F.col("shingle_id").isNotNull())
+    freq = shared_shingles(shingles) if freq is None else freq
+    ranked = distinct.join(freq, "shingle_id", "left").fillna(1, ["df"])
     per_doc = Window.partitionBy("doc_id")
     ordered = per_doc.orderBy("df", "shingle_id")
     ranked = ranked.select(
@@ -141,7 +155,25 @@ def prefix_tokens(shingles: DataFrame, threshold: float) -> DataFrame:
         F.row_number().over(ordered).alias("pos"),
     )
     keep = F.col("n") - F.ceil(F.col("n") * F.lit(float(threshold)) - F.lit(_EPS)) + 1
-    return ranked.where(F.col("pos") <= keep).select("doc_id", "shingle_id", "n", "pos")
+    # Two similar sets share at least 2t / (1 + t) of the smaller one, so that one's
+    # prefix may be shorter: its shingles are marked early.
+    least = F.ceil(F.col("n") * F.lit(2 * threshold / (1 + threshold)) - F.lit(_EPS))
+    early = F.col("pos") <= F.col("n") - least + 1
+    return ranked.where(F.col("pos") <= keep).select("doc_id", "shingle_id", "n", "pos", early.alias("early"))
+
+
+def _frequent_documents(prefixes: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The documents with ``frequent`` prefix shingles (shingle_id, n_early), as :func:`deal_into_blocks` takes them."""
+    return (
+        prefixes.join(frequent, "shingle_id")
+        .groupBy("doc_id")
+        .agg(
+            F.first("n").alias("n"),
+            F.collect_list(F.struct("shingle_id", "early")).alias("frequent"),
+            F.max(F.struct("early", "n_early", "shingle_id"))["shingle_id"].alias("near"),
+            F.first("asked").alias("asked"),
+        )
+    )
 
 
 def similarity_join(
@@ -150,6 +182,7 @@ def similarity_join(
     strict: bool = True,
     sets: DataFrame | None = None,
     touching: DataFrame | None = None,
+    frequent_docs: int = FREQUENT_DOCS,
 ) -> DataFrame:
     """All pairs of documents whose Jaccard similarity passes ``threshold``.
 
@@ -160,25 +193,54 @@ def similarity_join(
     ``sets`` are the same documents' sets (``doc_id, shingle_ids``) if they are
     stored already; otherwise they are gathered from ``shingles``.  With
     ``touching`` (doc_id) only pairs with at least one of its documents are
-    looked for, through the prefix shingles that these documents have.
+    looked for, through the prefix shingles that these documents have.  Pairs that
+    share a prefix shingle with more than about ``frequent_docs`` others are found
+    in blocks, the rest shingle by shingle; the result is the same.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     t = float(threshold)
-    prefixes = stored(prefix_tokens(shingles, t), "prefixes")
-    carry = ["n", "pos"]
-    if touching is not None:
+    freq = shared_shingles(shingles)
+    # A shingle of one document leads to no pair.
+    prefixes = prefix_tokens(shingles, t, freq).join(freq.select("shingle_id"), "shingle_id", "left_semi")
+    if touching is None:
+        prefixes = stored(prefixes.withColumn("asked", F.lit(True)), "prefixes")
+    else:
         asked = touching.select("doc_id").distinct().withColumn("asked", F.lit(True))
-        prefixes = prefixes.join(asked, "doc_id", "left").fillna(False, ["asked"])
+        prefixes = stored(prefixes.join(asked, "doc_id", "left").fillna(False, ["asked"]), "prefixes")
         prefixes = stored(prefixes.join(prefixes.where("asked").select("shingle_id").distinct(), "shingle_id", "left_semi"), "prefixes")
-        carry.append("asked")
+    sizes = prefixes.groupBy("shingle_id").agg(F.count(F.lit(1)).alias("n_docs"), F.count_if("early").alias("n_early"))
+    frequent = stored(sizes.where(F.col("n_docs") * F.col("n_early") > frequent_docs**2), "frequent-shingles")
+    sets = shingle_sets(shingles) if sets is None else sets
+    if frequent.isEmpty():
+        scored = _similar_by_shingle(prefixes, sets, t)
+    else:
+        together = stored(_frequent_documents(prefixes, frequent), "frequent-documents")
+        dealt, met = deal_into_blocks(together, t)
+        shared = distinct_shingles(shingles).join(dealt.select("doc_id"), "doc_id", "left_semi").join(freq, "shingle_id", "left_semi")
+        shared = shared.groupBy("doc_id").agg(F.collect_list("shingle_id").alias("shared"))
+        others = prefixes.join(frequent, "shingle_id", "left_anti").join(dealt.select("doc_id", "block"), "doc_id", "left")
+        scored = _similar_by_shingle(others, sets, t, met).unionByName(similar_in_blocks(dealt, met, shared, t, strict))
+    scored = scored.withColumn("jaccard", jaccard_from_overlap(F.col("n_common"), F.col("n_union")))
+    passes = F.col("jaccard") > t if strict else F.col("jaccard") >= t
+    return scored.where(passes).withColumn("similarity", rounded_similarity("jaccard"))
+
+
+def _similar_by_shingle(prefixes: DataFrame, sets: DataFrame, t: float, met: DataFrame | None = None) -> DataFrame:
+    """Overlap of the candidate pairs that meet in a shingle of ``prefixes``, but not in the blocks ``met``."""
 
     def may_match(left: Column, right: Column) -> Column:
         na, nb = left["n"].cast("double"), right["n"].cast("double")
-        fits = (nb >= na * t - _EPS) & (na >= nb * t - _EPS)
-        return fits if touching is None else fits & (left["asked"] | right["asked"])
+        smaller_early = ((na <= nb) & left["early"]) | ((nb <= na) & right["early"])
+        return (nb >= na * t - _EPS) & (na >= nb * t - _EPS) & smaller_early & (left["asked"] | right["asked"])
 
+    carry = ["n", "pos", "early", "asked"] if met is None else ["n", "pos", "early", "asked", "block"]
     shared = pairs_within_groups(prefixes, ["shingle_id"], "doc_id", carry=carry, condition=may_match)
+    if met is not None:
+        met = met.toDF("_low", "_high")
+        # Null, so never met, when a document is in no block: least() alone would skip nulls.
+        low = F.when(F.col("block_a").isNotNull() & F.col("block_b").isNotNull(), F.least("block_a", "block_b"))
+        shared = shared.join(met, (low == F.col("_low")) & (F.greatest("block_a", "block_b") == F.col("_high")), "left_anti")
     # Positional bound: with c shared prefix shingles, the last of them at
     # ranks (i, j), every other shared shingle comes later in both orders,
     # so the overlap is at most c + min(n_a - i, n_b - j).  A pair below the
@@ -193,19 +255,15 @@ def similarity_join(
     need = F.ceil((F.col("n_a") + F.col("n_b")).cast("double") * F.lit(t / (1.0 + t)) - F.lit(_EPS))
     reach = F.col("c") + F.least(F.col("n_a") - F.col("i"), F.col("n_b") - F.col("j"))
     candidates = bounds.where(reach >= need).select("doc_a", "doc_b")
-    sets = shingle_sets(shingles) if sets is None else sets
     left = sets.select(F.col("doc_id").alias("doc_a"), F.col("shingle_ids").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("doc_b"), F.col("shingle_ids").alias("set_b"))
-    verified = candidates.join(left, "doc_a").join(right, "doc_b")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-    scored = verified.select(
+    return candidates.join(left, "doc_a").join(right, "doc_b").select(
         "doc_a",
         "doc_b",
         common.alias("n_common"),
         (F.size("set_a") + F.size("set_b") - common).cast("bigint").alias("n_union"),
-    ).withColumn("jaccard", jaccard_from_overlap(F.col("n_common"), F.col("n_union")))
-    passes = F.col("jaccard") > t if strict else F.col("jaccard") >= t
-    return scored.where(passes).withColumn("similarity", rounded_similarity("jaccard"))
+    )
 
 
 def containment_join(shingles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
