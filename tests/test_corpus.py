@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from nearspark.operators import corpus
 from nearspark.plans import corpus_jobs
 
@@ -73,3 +75,11 @@ def test_current_documents_are_updated_in_place(spark, scratch):
     for run in (1, 1, 2):  # new rows, the same update repeated, and rows that are all known
         got = corpus_jobs.update_current_documents(spark, rows, table, run)
         assert sorted(map(str, got.collect())) == want
+
+
+def test_large_sets_from_a_small_table_are_not_broadcast(spark, scratch, capsys):
+    spark.range(2000).write.parquet(f"{scratch}/docs")
+    ids = F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.xxhash64("id", i))
+    sets = corpus_jobs.materialise(spark.read.parquet(f"{scratch}/docs").select(F.col("id").alias("doc_id"), ids.alias("ids")))
+    sets.join(sets.withColumnRenamed("ids", "other"), "doc_id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
