@@ -47,6 +47,37 @@ def test_blocks_find_every_similar_pair_once(spark, monkeypatch, threshold):
     assert got == sorted(w for w in want if {w[0], w[1]} & set(range(0, 150, 40)))
 
 
+def _numbered_copies(spark, n: int):
+    """``n`` documents that are all similar to each other."""
+    return spark.range(n).selectExpr("id as doc_id", "explode(array(1, 2, 3, 4, 5, 6, 7, 8, 100 + id % 7)) as shingle_id").selectExpr(
+        "doc_id", "cast(shingle_id as bigint) as shingle_id"
+    )
+
+
+def test_links_of_a_large_family_are_fewer_than_its_pairs(spark):
+    links = similarity.similarity_join(_numbered_copies(spark, 300), 0.3, links_only=True).select("doc_a", "doc_b").collect()
+    groups = {d: {d} for d in range(300)}
+    for a, b in links:
+        merged = groups[a] | groups[b]
+        groups.update(dict.fromkeys(merged, merged))
+    assert len(groups[0]) == 300 and len(links) == 299
+
+
+def test_best_partners_are_found_without_all_pairs(spark):
+    rows = _numbered_copies(spark, 300)
+    pairs = similarity.similarity_join(rows, 0.3)
+    few = similarity.similarity_join(rows, 0.3, best=5)
+    assert few.count() < pairs.count() / 10
+    got, want = (sorted(map(tuple, similarity.top_k_similar(p, 5).collect())) for p in (few, pairs))
+    assert got == want and len(got) == 1500
+
+
+def test_a_set_is_sent_to_few_blocks():
+    # As many blocks for ten times the documents, until they no longer fit in a task's memory.
+    assert blocks.number_of_blocks(24_000, 2_000_000) == blocks.number_of_blocks(240_000, 20_000_000) == 8
+    assert blocks.number_of_blocks(24_000, 1 << 30) == 128
+
+
 def test_common_counts_of_frequent_and_rare_values(monkeypatch):
     monkeypatch.setattr(blocks, "_SLICE", 50)
     rng = random.Random(3)
