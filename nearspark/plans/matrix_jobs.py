@@ -105,7 +105,8 @@ def approx_similarity_join_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def top_k_similar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most similar partners above 0.3 of every document."""
-    return similarity.top_k_similar(_similar(spark, tables_dir), TOP_K)
+    pairs = similarity.similarity_join(_matrix(spark, tables_dir), THRESHOLD, best=TOP_K)
+    return similarity.top_k_similar(pairs, TOP_K)
 
 
 def similarity_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
