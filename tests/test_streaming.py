@@ -96,6 +96,20 @@ def test_near_duplicate_alerts_match_batch_similarity(spark, scratch):
     assert got == want and got
 
 
+def test_alerts_do_not_list_pairs_by_frequent_shingles(spark, scratch, monkeypatch):
+    # Made-up texts of one template, in two files.
+    rows = [(d, "a", "en", f"one two three four five six seven {d}", _t(1), _t(2 + d // 40)) for d in range(60)]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    _write_parts(spark, rows, DOC_SCHEMA, src, [40, 20])
+    listed, list_pairs = [], similarity.pairs_within_groups
+    monkeypatch.setattr(similarity, "pairs_within_groups", lambda items, *a, **k: listed.append(items) or list_pairs(items, *a, **k))
+    _run(jobs.start_near_duplicate_alerts(_stream(spark, DOC_SCHEMA, src), scratch + "/out", scratch + "/ck"))
+    got = {(r.doc_id, r.earlier_id) for r in jobs.read_near_duplicate_alerts(spark, scratch + "/out").collect()}
+    assert got == {(b, a) for b in range(60) for a in range(b)}
+    assert listed and all(items.where("early").groupBy("shingle_id").count().where("count > 32").isEmpty() for items in listed)
+
+
 def test_signature_ingest_and_groups_do_not_depend_on_cuts(spark, scratch):
     lines = [(1, i + 1, f"{i % 4},{i // 4},{(i * 7) % 3}") for i in range(40)] + [
         (2, 1, "1,1,1"),
