@@ -85,3 +85,16 @@ def test_common_counts_of_frequent_and_rare_values(monkeypatch):
     flat = [(np.repeat(np.arange(len(s)), [len(x) for x in s]), np.array([v for x in s for v in sorted(x)])) for s in sides]
     counts = blocks.common_counts(*flat, (40, 25))
     assert counts.tolist() == [[len(a & b) for b in sides[1]] for a in sides[0]]
+
+
+def test_sets_are_not_sent_to_every_block_they_meet(spark, capsys):
+    n = 8
+    dealt = spark.createDataFrame([(d, 3, True, d // 2) for d in range(n)], "doc_id bigint, n bigint, asked boolean, block int")
+    met = spark.createDataFrame(list(itertools.combinations_with_replacement(range(n // 2), 2)), "block_a int, block_b int")
+    shared = spark.createDataFrame([(d, [1, 2, 3]) for d in range(n)], "doc_id bigint, shared array<bigint>")
+    found = blocks.similar_in_blocks(dealt, met, shared, 0.3)
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    # Only the list of blocks is shuffled, by its first column.
+    assert all("doc_id" not in line and "block_b" not in line for line in shuffles)
+    assert sorted((r.doc_a, r.doc_b) for r in found.collect()) == list(itertools.combinations(range(n), 2))
