@@ -83,3 +83,13 @@ def test_large_sets_from_a_small_table_are_not_broadcast(spark, scratch, capsys)
     sets = corpus_jobs.materialise(spark.read.parquet(f"{scratch}/docs").select(F.col("id").alias("doc_id"), ids.alias("ids")))
     sets.join(sets.withColumnRenamed("ids", "other"), "doc_id").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_current_origins_are_found_without_reading_texts(spark, scratch, capsys):
+    rows = [(1, "mail", "a b c", 1), (1, "forum", "a b d", 2), (2, None, None, 1)]
+    table = spark.createDataFrame(rows, "doc_id bigint, origin string, body string, fetched_at bigint")
+    table.write.parquet(f"{scratch}/corpus_docs.parquet")
+    origins = corpus_jobs.current_origins(spark, scratch)
+    origins.explain()
+    assert "body" not in capsys.readouterr().out
+    assert sorted(map(tuple, origins.collect())) == [(1, "forum"), (2, None)]
