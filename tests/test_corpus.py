@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nearspark.operators import corpus
+from nearspark.operators import candidates, corpus, minhash
 from nearspark.plans import corpus_jobs
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -93,3 +93,16 @@ def test_current_origins_are_found_without_reading_texts(spark, scratch, capsys)
     origins.explain()
     assert "body" not in capsys.readouterr().out
     assert sorted(map(tuple, origins.collect())) == [(1, "forum"), (2, None)]
+
+
+def test_candidate_pairs_are_counted_without_shuffling_them(spark, capsys):
+    rows = [(d, [d % 2, d % 3, d % 2, d % 5]) for d in range(60)]
+    signatures = spark.createDataFrame(rows, "doc_id bigint, signature array<bigint>")
+    shapes = [(4, 1), (2, 2), (1, 4)]
+    counted = candidates.count_candidate_pairs(signatures, shapes)
+    counted.explain()
+    assert "doc_a" not in capsys.readouterr().out
+    got = {(r.shape_bands, r.shape_rows): r.n_candidates for r in counted.collect()}
+    for n_bands, r in shapes:
+        listed = candidates.candidate_pairs(minhash.band_buckets_of_arrays(signatures, r))
+        assert got[n_bands, r] == listed.count() > 0
