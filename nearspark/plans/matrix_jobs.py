@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearspark.operators import candidates, learning, minhash, similarity
+from nearspark.operators import learning, minhash, similarity, verified
 from nearspark.operators.components import connected_components
 from nearspark.plans.tables import load
 from nearspark.session import scratch_path, stored
@@ -361,19 +361,33 @@ def train_duplicate_classifier_job(spark: SparkSession, tables_dir: str) -> Data
     return metrics
 
 
-def lsh_pairs_of_matrix(shingles: DataFrame) -> DataFrame:
-    """Whole-band LSH candidate pairs (20 bands of 5 MinHash rows) of matrix documents."""
-    sigs = minhash.minhash_signature_arrays(similarity.distinct_shingles(shingles))
-    buckets = minhash.band_buckets_of_arrays(sigs, ROWS_PER_BAND)
-    return candidates.candidate_pairs(buckets)
+def candidate_features(shingles: DataFrame) -> DataFrame:
+    """The features of :func:`pair_features` for all whole-band LSH candidate pairs (20 bands of 5 MinHash rows).
+
+    They are counted in the tasks that find the pairs, so no set is sent to each of its pairs.
+    """
+    sets = stored(similarity.shingle_sets(shingles), "shingle-sets")
+    sigs = stored(minhash.minhash_signature_arrays(minhash.explode_ids(sets, "shingle_ids")), "signatures")
+    pairs = verified.candidate_overlap(sets, minhash.band_buckets_of_arrays(sigs, ROWS_PER_BAND), signatures=sigs)
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    return pairs.select(
+        "doc_a",
+        "doc_b",
+        "jaccard",
+        (F.col("n_equal") / F.lit(float(minhash.DEFAULT_NUM_HASHES))).alias("estimate"),
+        F.col("n_bands").cast("double").alias("shared_bands"),
+        n_a.alias("n_a"),
+        n_b.alias("n_b"),
+        (F.least(n_a, n_b) / F.greatest(n_a, n_b)).alias("size_ratio"),
+        F.col("n_common").cast("double").alias("n_common"),
+    )
 
 
 def predict_duplicate_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score LSH candidate pairs with the trained classifier and keep the predicted duplicates."""
     shingles = _matrix(spark, tables_dir)
     model, _ = train_duplicate_classifier(shingles, _judgments(spark, tables_dir))
-    cands = lsh_pairs_of_matrix(shingles).select("doc_a", "doc_b")
-    scored = model.transform(pair_features(shingles, cands))
+    scored = model.transform(candidate_features(shingles))
     return scored.where(F.col("prediction") == 1).select(
         "doc_a",
         "doc_b",

@@ -8,6 +8,7 @@ import random
 import numpy as np
 
 from nearspark.operators import minhash, verified
+from nearspark.plans import matrix_jobs
 
 
 def _family_sets(n_docs, seed=3):
@@ -69,3 +70,12 @@ def test_candidate_pairs_are_not_shuffled(spark):
 def test_equal_places():
     left, right = np.array([[1, 2, 3], [4, 5, 6]]), np.array([[1, 5, 3]])
     assert verified.equal_places(left, right).tolist() == [[2], [1]]
+
+
+def test_candidate_features_equal_those_of_given_pairs(spark):
+    sets = _family_sets(40)
+    shingles = spark.createDataFrame([(d, s) for d, ss in sets.items() for s in ss], "doc_id bigint, shingle_id bigint")
+    got = matrix_jobs.candidate_features(shingles)
+    want = matrix_jobs.pair_features(shingles, spark.createDataFrame(got.select("doc_a", "doc_b").collect()))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
