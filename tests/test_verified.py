@@ -79,3 +79,9 @@ def test_candidate_features_equal_those_of_given_pairs(spark):
     want = matrix_jobs.pair_features(shingles, spark.createDataFrame(got.select("doc_a", "doc_b").collect()))
     assert got.columns == want.columns
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_repeated_documents_keep_their_pairs(spark):
+    docs, _, buckets = _tables(spark, {1: [1, 2, 3], 2: [1, 2, 3], 3: [7, 8]})
+    pairs = verified.candidate_overlap(docs.unionByName(docs.where("doc_id = 2")), buckets, 0.3)
+    assert [(r.doc_a, r.doc_b, r.n_bands) for r in pairs.collect()] == [(1, 2, 20)] * 2
