@@ -8,7 +8,8 @@ import random
 import numpy as np
 
 from nearspark.operators import minhash, verified
-from nearspark.plans import matrix_jobs
+from nearspark.operators.banding import bucket_concat_mod
+from nearspark.plans import corpus_jobs, matrix_jobs
 
 
 def _family_sets(n_docs, seed=3):
@@ -85,3 +86,14 @@ def test_repeated_documents_keep_their_pairs(spark):
     docs, _, buckets = _tables(spark, {1: [1, 2, 3], 2: [1, 2, 3], 3: [7, 8]})
     pairs = verified.candidate_overlap(docs.unionByName(docs.where("doc_id = 2")), buckets, 0.3)
     assert [(r.doc_a, r.doc_b, r.n_bands) for r in pairs.collect()] == [(1, 2, 20)] * 2
+
+
+def test_buckets_of_a_large_modulus(spark):
+    sets = _family_sets(60)
+    docs, sigs, exact = _tables(spark, sets)
+    buckets = bucket_concat_mod(minhash.band_keys_of_arrays(sigs, 5), 20, 5, 2147483647, reject_negative_runs=False)
+    found, least = (
+        {(r.doc_a, r.doc_b): r.n_bands for r in corpus_jobs.verify_candidates(docs.withColumnRenamed("shingle_ids", "ids"), b).collect()}
+        for b in (buckets, exact)
+    )
+    assert least and all(found[pair] >= n for pair, n in least.items())
