@@ -97,3 +97,11 @@ def test_buckets_of_a_large_modulus(spark):
         for b in (buckets, exact)
     )
     assert least and all(found[pair] >= n for pair, n in least.items())
+
+
+def test_threshold_is_strict(spark):
+    # Made-up sets that share 3 of 10 and 7 of 23 shingles; all are in one bucket.
+    sets = {1: range(10), 2: range(3), 3: range(100, 123), 4: range(100, 107)}
+    docs = spark.createDataFrame([(d, list(s)) for d, s in sets.items()], "doc_id bigint, ids array<bigint>")
+    buckets = spark.createDataFrame([(d, 1, 5) for d in sets], "doc_id bigint, band bigint, bucket bigint")
+    assert [tuple(r) for r in corpus_jobs.verify_candidates(docs, buckets).collect()] == [(3, 4, 1, 0.3)]
