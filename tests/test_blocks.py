@@ -98,3 +98,13 @@ def test_sets_are_not_sent_to_every_block_they_meet(spark, capsys):
     # Only the list of blocks is shuffled, by its first column.
     assert all("doc_id" not in line and "block_b" not in line for line in shuffles)
     assert sorted((r.doc_a, r.doc_b) for r in found.collect()) == list(itertools.combinations(range(n), 2))
+
+
+def test_pairs_left_out_where_they_are_found(spark):
+    # Made-up sets, all similar: found in blocks with a low limit, by shingle with a high one.
+    shingles = spark.createDataFrame([(d, s) for d in range(30) for s in [*range(9), 100 + d]], "doc_id bigint, shingle_id bigint")
+    without = spark.createDataFrame([(1, 2), (1, 7), (5, 29), (5, 99)], "doc_a bigint, doc_b bigint")
+    want = {(a, b) for a in range(30) for b in range(a + 1, 30)} - {(1, 2), (1, 7), (5, 29)}
+    for frequent_docs in (2, 1000):
+        pairs = similarity.similarity_join(shingles, 0.3, frequent_docs=frequent_docs, without=without).collect()
+        assert len(pairs) == len(want) and {(r.doc_a, r.doc_b) for r in pairs} == want
